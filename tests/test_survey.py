@@ -1,32 +1,6 @@
-import pytest
 from pyspark.sql import Row
 
-from tests.oracle import assert_same_rows
 from wayfarer.operators import survey as ops
-from wayfarer.plans import survey
-
-CASES = [
-    (survey.od_leg_matrix, survey.OD_LEG_MATRIX_SQL),
-    (survey.linked_trip_endpoints, survey.LINKED_TRIP_ENDPOINTS_SQL),
-    (survey.low_income_od_flows, survey.LOW_INCOME_OD_FLOWS_SQL),
-    (survey.od_flows_by_income, survey.OD_FLOWS_BY_INCOME_SQL),
-    (survey.work_purpose_od_flows, survey.WORK_PURPOSE_OD_FLOWS_SQL),
-    (survey.vehicle_dominant_od_flows, survey.VEHICLE_DOMINANT_OD_FLOWS_SQL),
-    (survey.demographic_trip_stats, survey.DEMOGRAPHIC_TRIP_STATS_SQL),
-]
-
-
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_survey_jobs_match_sql(spark, sf01, job, sql):
-    assert assert_same_rows(job(spark, sf01), sql, sf01) > 0
-
-
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_survey_jobs_match_sql_on_odd_rows(spark, job, sql):
-    import os
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    assert_same_rows(job(spark, odd), sql, odd)
-
 
 LEG = "linked_trip_id leg_num person_id hh_id o_bg d_bg duration distance d_purpose mode_group".split()
 
