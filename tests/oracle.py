@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -24,7 +25,7 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
     return con.execute(sql).fetchdf()
 
 
-def _norm(v, digits):
+def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, bool):
@@ -32,33 +33,57 @@ def _norm(v, digits):
     if isinstance(v, int):
         return float(v)
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, digits) + 0.0
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return _norm(v.item(), digits)
-        except (ValueError, AttributeError):
-            pass
+        return None if math.isnan(v) else v + 0.0
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, dt.date):
+        return dt.datetime.combine(v, dt.time())
+    if isinstance(v, dict):
+        return tuple((k, _norm(x)) for k, x in sorted(v.items()))
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 1) > 0 and not isinstance(v, (str, bytes))):
+        seq = v.tolist() if hasattr(v, "tolist") else v
+        return tuple(_norm(x) for x in seq)
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        return _norm(v.item())
+    if hasattr(v, "is_finite"):
+        return float(v)
     return v
 
 
-def rows_of(df: pd.DataFrame, digits: int) -> list[tuple]:
-    out = []
+def _key(v, digits=3):
+    if v is None:
+        return (0, "")
+    if isinstance(v, float):
+        return (1, round(v, digits))
+    if isinstance(v, tuple):
+        return (2, tuple(_key(x, digits) for x in v))
+    return (3, str(v))
+
+
+def rows_of(df: pd.DataFrame) -> list[tuple]:
     df = df.astype(object).where(df.notna(), None)
-    for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_norm(v, digits) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    out = [tuple(_norm(v) for v in rec) for rec in df.itertuples(index=False, name=None)]
+    return sorted(out, key=lambda r: tuple(_key(x) for x in r))
+
+
+def same_value(a, b, rel=1e-7, abs_tol=1e-6) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
 
 
-def assert_same_rows(spark_df, sql: str, data_dir: str, digits: int = 6) -> int:
+def assert_same_rows(spark_df, sql: str, data_dir: str) -> int:
     got = spark_df.toPandas()
     want = duckdb_frame(sql, data_dir)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = rows_of(got, digits), rows_of(want, digits)
+    g, w = rows_of(got), rows_of(want)
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
-        assert a == b, (a, b)
+        assert same_value(a, b), (a, b)
     return len(g)
