@@ -16,7 +16,8 @@ from wayfarer.functions.clock import seconds_to_clock
 from wayfarer.functions.projection import utm_sql, utm_to_lonlat
 from wayfarer.operators import adherence, gtfs
 from wayfarer.operators.feed import clean_positions, project_pings
-from wayfarer.plans.transit import STOP_MEASURES_CTE, clock_sql, line_tables, stop_measures, stops_projected
+from wayfarer.plans.transit import STOP_MEASURES_CTE, clock_sql, line_referencing
+from wayfarer.session import materialize
 from wayfarer.sources.tables import read_table
 
 # First local service day of the feed week (a Monday); the week runs seven days.
@@ -29,21 +30,20 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def interpolated_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled positions at each whole minute between consecutive stops."""
-    pl, seg = line_tables(spark, data_dir)
+    ref = line_referencing(spark, data_dir)
     return adherence.interpolate_schedule(
-        gtfs.typed_stop_times(_t(spark, data_dir, "stop_times")), _t(spark, data_dir, "trips"), pl, seg,
-        stop_measures(spark, data_dir),
+        gtfs.typed_stop_times(_t(spark, data_dir, "stop_times")), _t(spark, data_dir, "trips"), ref["lines"],
+        ref["segments"], ref["measures"],
     )
 
 
 def scheduled_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scheduled point of every trip with a line: minute points and stop departures."""
-    pl, seg = line_tables(spark, data_dir)
+    ref = line_referencing(spark, data_dir)
     trips = _t(spark, data_dir, "trips")
     typed = gtfs.typed_stop_times(_t(spark, data_dir, "stop_times"))
-    measures = stop_measures(spark, data_dir)
-    interp = adherence.interpolate_schedule(typed, trips, pl, seg, measures)
-    return adherence.scheduled_positions(interp, typed, trips, pl, measures, stops_projected(spark, data_dir))
+    interp = adherence.interpolate_schedule(typed, trips, ref["lines"], ref["segments"], ref["measures"])
+    return adherence.scheduled_positions(interp, typed, trips, ref["lines"], ref["measures"], ref["stops"])
 
 
 def _clean_pings_xy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +57,9 @@ def nearest_scheduled_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _delays(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(scheduled positions, minute winners, delay rows with minute_s)."""
-    sched = scheduled_positions(spark, data_dir)
+    sched = materialize(scheduled_positions(spark, data_dir))
     matched = adherence.nearest_scheduled(_clean_pings_xy(spark, data_dir), sched)
-    winners = adherence.minute_winners(matched, FEED_WEEK_START)
+    winners = materialize(adherence.minute_winners(matched, FEED_WEEK_START))
     return sched, winners, adherence.delay_by_minute(winners, sched)
 
 

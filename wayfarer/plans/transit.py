@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wayfarer.functions.projection import utm_sql
 from wayfarer.operators import gtfs, lines
 from wayfarer.operators.adherence import stop_measures as _stop_measures
+from wayfarer.session import materialize
 from wayfarer.sources.tables import read_table
 
 # Service date of the ride network.
@@ -36,9 +37,19 @@ def route_polylines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(route lines, their segment table)."""
-    pl = route_polylines(spark, data_dir)
-    return pl, lines.line_segments(pl, "shape_id")
+    """(route lines, their segment table), each stored once for the steps that share them."""
+    pl = materialize(route_polylines(spark, data_dir))
+    return pl, materialize(lines.line_segments(pl, "shape_id"))
+
+
+def line_referencing(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Stored lines, segments, projected stops and stop measures, shared by the schedule jobs."""
+    pl, seg = line_tables(spark, data_dir)
+    stops_xy = materialize(stops_projected(spark, data_dir))
+    measures = materialize(
+        _stop_measures(pl, seg, _t(spark, data_dir, "trips"), _t(spark, data_dir, "stop_times"), stops_xy)
+    )
+    return {"lines": pl, "segments": seg, "stops": stops_xy, "measures": measures}
 
 
 def stop_measures(spark: SparkSession, data_dir: str) -> DataFrame:
