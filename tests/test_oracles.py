@@ -7,7 +7,8 @@ import pytest
 
 from tests.oracle import assert_same_rows
 
-MODULES = ["survey", "terrain", "feed", "weather", "transit", "schedule", "spatial_jobs", "overlay_jobs", "transfer_jobs"]
+MODULES = ["survey", "terrain", "feed", "weather", "transit", "schedule", "spatial_jobs", "overlay_jobs", "surface_jobs",
+           "transfer_jobs"]
 
 
 def _pairs():
