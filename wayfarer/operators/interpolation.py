@@ -78,3 +78,126 @@ def idw_value(nn_col: str = "nn", power: float = 2.0) -> F.Column:
     num = F.aggregate(nn, F.lit(0.0), lambda acc, e: acc + e["value"] / F.pow(e["d"], power))
     den = F.aggregate(nn, F.lit(0.0), lambda acc, e: acc + 1 / F.pow(e["d"], power))
     return F.when(F.size(nn) == 0, F.lit(None)).when(nn[0]["d"] == 0, nn[0]["value"]).otherwise(num / den)
+
+
+def fit_exponential_variogram(samples: DataFrame, max_lag: float, n_bins: int = 12) -> tuple[float, float, float]:
+    """(nugget, sill, range) of an exponential model fitted to binned semivariances of sample pairs.
+
+    Pairs come from a grid self-join limited to `max_lag`; only the per-bin
+    averages (n_bins numbers) reach the driver for the fit.
+    """
+    a = samples.select("sid", "sx", "sy", "value", F.floor(F.col("sx") / max_lag).alias("cx"),
+                       F.floor(F.col("sy") / max_lag).alias("cy"))
+    b = samples.select(F.col("sid").alias("sid2"), F.col("sx").alias("sx2"), F.col("sy").alias("sy2"),
+                       F.col("value").alias("v2"),
+                       F.explode(neighbour_cells(F.col("sx"), F.col("sy"), max_lag)).alias("c")).select(
+        "sid2", "sx2", "sy2", "v2", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy"))
+    pairs = a.join(b, ["cx", "cy"]).where(F.col("sid") < F.col("sid2"))
+    h = F.hypot(F.col("sx") - F.col("sx2"), F.col("sy") - F.col("sy2"))
+    binned = pairs.where(h <= max_lag).groupBy(F.floor(h / (max_lag / n_bins)).alias("b")).agg(
+        F.avg(h).alias("h"), (F.avg((F.col("value") - F.col("v2")) ** 2) / 2).alias("g"), F.count(F.lit(1)).alias("n")
+    ).collect()
+    pts = sorted((r["h"], r["g"], r["n"]) for r in binned if r["n"])
+    if not pts:
+        return 0.0, 1.0, max_lag / 3
+    import numpy as np
+
+    hs = np.array([p[0] for p in pts])
+    gs = np.array([p[1] for p in pts])
+    ws = np.array([p[2] for p in pts], dtype=float)
+    best = None
+    for rng in np.linspace(max_lag / 20, max_lag, 40):
+        basis = 1 - np.exp(-3 * hs / rng)
+        design = np.stack([np.ones_like(basis), basis], axis=1) * np.sqrt(ws)[:, None]
+        coef, *_ = np.linalg.lstsq(design, gs * np.sqrt(ws), rcond=None)
+        nug, part = max(coef[0], 0.0), max(coef[1], 1e-9)
+        err = float(np.sum(ws * (nug + part * basis - gs) ** 2))
+        if best is None or err < best[0]:
+            best = (err, nug, nug + part, float(rng))
+    return best[1], best[2], best[3]
+
+
+def _exp_gamma(h, nugget, sill, rng):
+    import numpy as np
+
+    return np.where(h > 0, nugget + (sill - nugget) * (1 - np.exp(-3 * h / rng)), 0.0)
+
+
+def kriging_predictions(targets_nn: DataFrame, samples: DataFrame, model: tuple[float, float, float]) -> DataFrame:
+    """Local ordinary kriging per target from its neighbour list: tid, value, variance.
+
+    Each target solves a (k+1)x(k+1) system; targets are solved in Arrow batches.
+    """
+    import numpy as np
+    import pandas as pd
+
+    nugget, sill, rng = model
+    xy = samples.select("sid", "sx", "sy")
+    ex = targets_nn.select("tid", "px", "py", F.posexplode("nn").alias("i", "n")).select(
+        "tid", "px", "py", "i", F.col("n.sid").alias("sid"), F.col("n.value").alias("value"))
+    full = ex.join(xy, "sid").groupBy("tid", "px", "py").agg(
+        F.sort_array(F.collect_list(F.struct("i", "sx", "sy", "value"))).alias("nb"))
+
+    def solve(batches):
+        for pdf in batches:
+            vals, vars_ = [], []
+            for px, py, nb in zip(pdf["px"], pdf["py"], pdf["nb"]):
+                x = np.array([e["sx"] for e in nb])
+                y = np.array([e["sy"] for e in nb])
+                z = np.array([e["value"] for e in nb])
+                k = len(z)
+                d = np.hypot(x[:, None] - x[None, :], y[:, None] - y[None, :])
+                a = np.ones((k + 1, k + 1))
+                a[:k, :k] = _exp_gamma(d, nugget, sill, rng)
+                a[k, k] = 0.0
+                b = np.ones(k + 1)
+                b[:k] = _exp_gamma(np.hypot(x - px, y - py), nugget, sill, rng)
+                w = np.linalg.lstsq(a, b, rcond=None)[0]
+                vals.append(float(w[:k] @ z))
+                vars_.append(float(w @ b))
+            yield pd.DataFrame({"tid": pdf["tid"], "value": vals, "variance": vars_})
+
+    return full.mapInPandas(solve, "tid string, value double, variance double")
+
+
+def spline_predictions(targets_nn: DataFrame, samples: DataFrame, smoothing: float = 0.0) -> DataFrame:
+    """Local thin-plate spline through each target's neighbours: tid, value.
+
+    Kernel r^2 log r with an affine term; each target solves a (k+3)x(k+3) system.
+    """
+    import numpy as np
+    import pandas as pd
+
+    xy = samples.select("sid", "sx", "sy")
+    ex = targets_nn.select("tid", "px", "py", F.posexplode("nn").alias("i", "n")).select(
+        "tid", "px", "py", "i", F.col("n.sid").alias("sid"), F.col("n.value").alias("value"))
+    full = ex.join(xy, "sid").groupBy("tid", "px", "py").agg(
+        F.sort_array(F.collect_list(F.struct("i", "sx", "sy", "value"))).alias("nb"))
+
+    def kern(r):
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return np.where(r > 0, r * r * np.log(r), 0.0)
+
+    def solve(batches):
+        for pdf in batches:
+            vals = []
+            for px, py, nb in zip(pdf["px"], pdf["py"], pdf["nb"]):
+                x = np.array([e["sx"] for e in nb]) - px
+                y = np.array([e["sy"] for e in nb]) - py
+                z = np.array([e["value"] for e in nb])
+                k = len(z)
+                scale = max(float(np.max(np.hypot(x, y))), 1.0)
+                x, y = x / scale, y / scale
+                d = np.hypot(x[:, None] - x[None, :], y[:, None] - y[None, :])
+                a = np.zeros((k + 3, k + 3))
+                a[:k, :k] = kern(d) + smoothing * np.eye(k)
+                p = np.stack([np.ones(k), x, y], axis=1)
+                a[:k, k:] = p
+                a[k:, :k] = p.T
+                rhs = np.concatenate([z, np.zeros(3)])
+                coef = np.linalg.lstsq(a, rhs, rcond=None)[0]
+                r0 = np.hypot(x, y)
+                vals.append(float(kern(r0) @ coef[:k] + coef[k]))
+            yield pd.DataFrame({"tid": pdf["tid"], "value": vals})
+
+    return full.mapInPandas(solve, "tid string, value double")

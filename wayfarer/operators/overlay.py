@@ -187,6 +187,17 @@ def trail_pieces(trails: DataFrame, features: DataFrame, cell: float = 500.0) ->
     ).where(F.col("length_m") > 0)
 
 
+def split_trails(features: DataFrame) -> DataFrame:
+    """Trail parts between consecutive overlay borders, each with the inputs and score of its piece.
+
+    Returns trail_id, seg, t0 (start parameter on the segment), x0, y0, x1, y1, length_m, in_county and scores.
+    """
+    trails = layer(features, "trails").where(F.col("geom_kind") == "LineString")
+    pieces = trail_pieces(trails, features).withColumn("pid", F.concat_ws("#", "trail_id", "seg", "t0"))
+    scored = score_points(pieces.select("pid", "px", "py"), features)
+    return pieces.join(scored, "pid").drop("pid")
+
+
 def trail_scorecard(features: DataFrame) -> DataFrame:
     """Per trail: covered length, length-weighted suitability, length score and overall score."""
     trails = layer(features, "trails").where(F.col("geom_kind") == "LineString")

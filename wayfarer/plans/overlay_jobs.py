@@ -39,6 +39,15 @@ def trail_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlay.trail_scorecard(_features(spark, data_dir))
 
 
+def split_trails_by_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trail parts cut at every overlay border, each inheriting its piece's scores."""
+    parts = overlay.split_trails(_features(spark, data_dir))
+    return parts.select(
+        F.col("trail_id").alias("feature_id"), "seg", "t0", F.col("px").alias("mid_x"), F.col("py").alias("mid_y"),
+        "length_m", "in_county", "public_owned", "density_score", "poi_score", "land_use_score", "final_score",
+    )
+
+
 def write_trail_scorecard(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Writes the scored trail table; returns it re-read."""
     trail_scorecard(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/trail_scorecard")

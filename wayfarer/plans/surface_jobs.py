@@ -54,6 +54,45 @@ def idw_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
                        (F.col("observed") - F.col("predicted")).alias("residual"))
 
 
+def _variogram(samples: DataFrame) -> tuple[float, float, float]:
+    ext = samples.agg(F.min("sx"), F.max("sx"), F.min("sy"), F.max("sy")).first()
+    span = max((ext[1] or 0) - (ext[0] or 0), (ext[3] or 0) - (ext[2] or 0), 1.0)
+    return interpolation.fit_exponential_variogram(samples, max_lag=span / 2)
+
+
+def kriging_temperature_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local ordinary kriging of station mean temperature at every block-group centroid, with variance."""
+    samples = station_samples(spark, data_dir)
+    targets = zone_centroids(spark, data_dir)
+    nn = targets.join(interpolation.knn(targets, samples, NEIGHBOURS), "tid")
+    pred = interpolation.kriging_predictions(nn, samples, _variogram(samples))
+    return targets.join(pred, "tid").select(F.col("tid").alias("geoid10"), F.col("px").alias("x"),
+                                            F.col("py").alias("y"), "value", "variance")
+
+
+def kriging_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave-one-out kriging residual (observed minus prediction) at every station."""
+    samples = station_samples(spark, data_dir)
+    targets = samples.select(F.col("sid").alias("tid"), F.col("sx").alias("px"), F.col("sy").alias("py"),
+                             F.col("value").alias("observed"))
+    nn = targets.join(interpolation.knn(targets, samples, NEIGHBOURS, exclude_self=True), "tid")
+    pred = interpolation.kriging_predictions(nn, samples, _variogram(samples))
+    return targets.join(pred, "tid").select(
+        F.col("tid").alias("station_id"), "px", "py", "observed", F.col("value").alias("predicted"),
+        (F.col("observed") - F.col("value")).alias("kriging_residual"), "variance",
+    )
+
+
+def spline_temperature_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local thin-plate spline of station mean temperature at every block-group centroid."""
+    samples = station_samples(spark, data_dir)
+    targets = zone_centroids(spark, data_dir)
+    nn = targets.join(interpolation.knn(targets, samples, NEIGHBOURS), "tid")
+    pred = interpolation.spline_predictions(nn, samples)
+    return targets.join(pred, "tid").select(F.col("tid").alias("geoid10"), F.col("px").alias("x"),
+                                            F.col("py").alias("y"), "value")
+
+
 _SX, _SY = utm_sql("longitude", "latitude")
 
 _SAMPLES_CTE = f"""
