@@ -124,3 +124,48 @@ def test_poi_buffer_ring_closes_exactly(spark, sf01):
     for r in rows:
         assert len(r.ring) == 65 and r.ring[0] == r.ring[64]
         assert abs(r.area_m2 - 0.5 * 64 * 804.672 ** 2 * math.sin(2 * math.pi / 64)) < 1e-3
+
+
+def test_dissolve_matches_brute_force_components(spark, sf01):
+    from wayfarer.operators.dissolve import dissolve_polygons
+
+    def area(r):
+        return abs(sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(r, r[1:])) / 2)
+
+    def shares(r1, r2):
+        for a, b in zip(r1, r1[1:]):
+            for c, d in zip(r2, r2[1:]):
+                o1 = (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
+                o2 = (b[0] - a[0]) * (d[1] - a[1]) - (b[1] - a[1]) * (d[0] - a[0])
+                if o1 or o2:
+                    continue
+                i = 0 if abs(b[0] - a[0]) >= abs(b[1] - a[1]) else 1
+                if min(max(a[i], b[i]), max(c[i], d[i])) - max(min(a[i], b[i]), min(c[i], d[i])) > 0:
+                    return True
+        return False
+
+    layers = _layers(spark, sf01)
+    pieces = [(r.feature_id, r.props.get("DESC2020"), [(v.x, v.y) for v in r.coords[0]]) for r in layers["land_use"]]
+    pieces = [p for p in pieces if p[1] is not None]
+    parent = {p[0]: p[0] for p in pieces}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for i, a in enumerate(pieces):
+        for b in pieces[i + 1:]:
+            if a[1] == b[1] and shares(a[2], b[2]):
+                ra, rb = find(a[0]), find(b[0])
+                parent[max(ra, rb)] = min(ra, rb)
+    want = {}
+    for pid, key, ring in pieces:
+        k = (key, find(pid))
+        n, s = want.get(k, (0, 0.0))
+        want[k] = (n + 1, s + area(ring))
+    df = spark.createDataFrame([(p[0], p[1], [{"x": x, "y": y} for x, y in p[2]]) for p in pieces],
+                               "pid bigint, desc2020 string, ring array<struct<x:double,y:double>>")
+    got = {(r.desc2020, r.part_id): (r.n_pieces, r.area_m2) for r in dissolve_polygons(df, "desc2020").collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k][0] == want[k][0] and math.isclose(got[k][1], want[k][1], rel_tol=1e-9) for k in want)

@@ -88,7 +88,7 @@ def _tile_of(col: F.Column, tile: int) -> F.Column:
     return F.floor(col / tile).cast("int")
 
 
-def cost_distance(costs: DataFrame, max_rounds: int = 500, tile: int = 128) -> DataFrame:
+def cost_distance(costs: DataFrame, max_rounds: int = 500, tile: int = 256) -> DataFrame:
     """scenario, raster_id, row, col, dist: least accumulated cost from cell (0, 0) to every reachable cell.
 
     `costs` has scenario, raster_id, row, col, cost (NULL = impassable) and `s`, the cell size.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 VALID_SRID = 26915
@@ -352,3 +352,33 @@ def weighted_cost(slope: DataFrame, land_cells: DataFrame, scenarios: list[tuple
 
 def step_length(dr: Column, dc: Column, s: Column) -> Column:
     return F.when((dr != 0) & (dc != 0), s * math.sqrt(2.0)).otherwise(s)
+
+
+def stack_time_slices(cells: DataFrame, start: str, variable_col: str = "band") -> DataFrame:
+    """Tags the n-th raster of each variable (rasters ordered by id) with date start + (n - 1) months.
+
+    Returns the cells with `variable`, `slice` (1-based) and `t`.
+    """
+    rasters = cells.select(F.col(variable_col).alias("variable"), "raster_id").distinct()
+    w = Window.partitionBy("variable").orderBy("raster_id")
+    dated = rasters.withColumn("slice", F.row_number().over(w)).withColumn(
+        "t", F.add_months(F.to_date(F.lit(start)), F.col("slice") - 1)
+    )
+    return cells.join(dated, "raster_id").drop(variable_col)
+
+
+def space_time_cube(stacked: DataFrame, fill: float = 0.0) -> DataFrame:
+    """Dense (variable, x, y, t) table: every location with data at every time step, gaps filled.
+
+    Locations are cell centres rounded to 0.01 m.  Time steps are generated per
+    location with `explode(sequence)`, so no product join is needed.
+    """
+    v = stacked.select("variable", F.round("x", 2).alias("x"), F.round("y", 2).alias("y"), "slice", "t",
+                       F.col("value").cast("double").alias("value"))
+    steps = v.groupBy("variable").agg(F.max("slice").alias("n"), F.min("t").alias("t0"))
+    locs = v.where(F.col("value").isNotNull()).select("variable", "x", "y").distinct().join(steps, "variable")
+    dense = locs.select("variable", "x", "y", "t0", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("slice"))
+    observed = v.where(F.col("value").isNotNull()).groupBy("variable", "x", "y", "slice").agg(F.min("value").alias("value"))
+    out = dense.join(observed, ["variable", "x", "y", "slice"], "left")
+    return out.select("variable", "x", "y", F.add_months("t0", F.col("slice") - 1).alias("t"),
+                      F.coalesce("value", F.lit(fill)).alias("value"))

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.operators import overlay
-from wayfarer.operators.spatial import layer
+from wayfarer.operators import dissolve, overlay
+from wayfarer.operators.spatial import layer, polygons
 from wayfarer.sources.tables import read_table
 
 
@@ -48,6 +48,13 @@ def split_trails_by_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dissolve_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land-use polygons merged by label, one row per connected part, with summed area."""
+    lu = polygons(_features(spark, data_dir), "land_use").select(
+        F.col("feature_id").alias("pid"), F.col("props")["DESC2020"].alias("desc2020"), "ring")
+    return dissolve.dissolve_polygons(lu.where(F.col("desc2020").isNotNull()), "desc2020")
+
+
 def write_trail_scorecard(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Writes the scored trail table; returns it re-read."""
     trail_scorecard(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/trail_scorecard")

@@ -162,6 +162,15 @@ def land_cover_points(spark: SparkSession, data_dir: str, size_m: float = 3000.0
     )
 
 
+# First month of the stacked time slices.
+CUBE_START = "2024-01-01"
+
+
+def space_time_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rasters of each band stacked as monthly slices into a dense location-by-time table, gaps zero."""
+    return ops.space_time_cube(ops.stack_time_slices(_cells(spark, data_dir), CUBE_START))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL.  CELLS_CTE rebuilds the cell table the plain way.
 
@@ -363,3 +372,17 @@ WITH sizes AS (
 )
 SELECT raster_id, "check", expected, actual, actual = expected AS passed FROM u
 """
+
+SPACE_TIME_CUBE_SQL = CELLS_CTE + """
+, r AS (SELECT band AS variable, raster_id, row_number() OVER (PARTITION BY band ORDER BY raster_id) AS slice
+        FROM (SELECT DISTINCT band, raster_id FROM cells))
+, v AS (SELECT r.variable, round(c.x, 2) AS x, round(c.y, 2) AS y, r.slice, CAST(c.value AS DOUBLE) AS value
+        FROM cells c JOIN r USING (raster_id))
+, n AS (SELECT variable, max(slice) AS n FROM v GROUP BY 1)
+, locs AS (SELECT DISTINCT variable, x, y FROM v WHERE value IS NOT NULL)
+, dense AS (SELECT l.variable, l.x, l.y, unnest(range(1, n.n + 1)) AS slice FROM locs l JOIN n USING (variable))
+, obs AS (SELECT variable, x, y, slice, min(value) AS value FROM v WHERE value IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT d.variable, d.x, d.y, CAST(date '2024-01-01' + INTERVAL (d.slice - 1) MONTH AS DATE) AS t,
+       coalesce(o.value, 0.0) AS value
+FROM dense d LEFT JOIN obs o USING (variable, x, y, slice)
+"""
