@@ -169,3 +169,24 @@ def test_dissolve_matches_brute_force_components(spark, sf01):
     got = {(r.desc2020, r.part_id): (r.n_pieces, r.area_m2) for r in dissolve_polygons(df, "desc2020").collect()}
     assert got.keys() == want.keys()
     assert all(got[k][0] == want[k][0] and math.isclose(got[k][1], want[k][1], rel_tol=1e-9) for k in want)
+
+
+def test_overlap_pieces_conserve_area_and_count_coverage(spark, sf01):
+    import random
+
+    from wayfarer.functions.geometry import ring_area
+
+    buffers = overlay_jobs.poi_buffers(spark, sf01)
+    pieces = overlay_jobs.poi_overlap_counts(spark, sf01)
+    total = buffers.agg(F.sum(F.abs(ring_area(F.col("ring"))))).first()[0]
+    covered = pieces.agg(F.sum(F.col("area_m2") * F.col("n_covering"))).first()[0]
+    assert math.isclose(total, covered, rel_tol=1e-9)
+    rings = [[(p.x, p.y) for p in r.ring] for r in buffers.collect()]
+    rows = pieces.collect()
+    rnd = random.Random(3)
+    for r in rnd.sample(rows, min(200, len(rows))):
+        x = (r.s0 + r.s1) / 2
+        lo, hi = (r.low_s0 + r.low_s1) / 2, (r.up_s0 + r.up_s1) / 2
+        y = lo + (hi - lo) * 0.5
+        n = sum(1 for ring in rings if _inside((x, y), ring))
+        assert n == r.n_covering

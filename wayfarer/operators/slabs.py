@@ -1,0 +1,100 @@
+"""Polygon overlay by slab decomposition: pieces with the number of polygons covering each.
+
+Vertical cuts go through every vertex and every crossing of two edges, so
+inside a slab no edges cross and the edges spanning it are ordered by height.
+Going up through a slab, a lower boundary edge adds one to the coverage and
+an upper boundary edge removes one; the trapezoid between two consecutive
+edges carries the coverage below its top.  Pieces are convex trapezoids.
+
+Scale: cuts are ordered within x-tiles whose borders are cuts too; slabs
+meet the edges spanning them through an equi-join on narrow x-buckets; the
+upward scan runs per (slab, y-band) with band offsets from a short window over
+bands, so no task holds a whole column of the data.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from wayfarer.functions.geometry import ring_area, segments_intersect
+from wayfarer.operators.lines import _cells_of_box
+from wayfarer.operators.spatial import ring_edges
+
+
+def _directed_edges(rings: DataFrame) -> DataFrame:
+    """Non-vertical edges left to right with their coverage step (+1 lower boundary, -1 upper)."""
+    orient = rings.select("pid", F.signum(ring_area(F.col("ring"))).alias("o"))
+    e = ring_edges(rings.select("pid", "ring"), "pid").join(orient, "pid").where(F.col("ax") != F.col("bx"))
+    right = F.col("bx") > F.col("ax")
+    return e.select(
+        "pid", "i",
+        F.least("ax", "bx").alias("x0"), F.greatest("ax", "bx").alias("x1"),
+        F.when(right, F.col("ay")).otherwise(F.col("by")).alias("y0"),
+        F.when(right, F.col("by")).otherwise(F.col("ay")).alias("y1"),
+        (F.when(right, 1).otherwise(-1) * F.col("o")).cast("int").alias("step"),
+    )
+
+
+def _crossing_xs(edges: DataFrame, cell: float) -> DataFrame:
+    """x of every proper crossing between edges of different polygons."""
+    c = edges.select("*", F.explode(_cells_of_box(F.col("x0"), F.col("y0"), F.col("x1"), F.col("y1"), cell)).alias("c")
+                     ).select("*", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy")).drop("c")
+    a = c.select(F.col("pid").alias("pa"), "cx", "cy", *[F.col(k).alias(f"{k}a") for k in ("x0", "y0", "x1", "y1")])
+    b = c.select(F.col("pid").alias("pb"), "cx", "cy", *[F.col(k).alias(f"{k}b") for k in ("x0", "y0", "x1", "y1")])
+    j = a.join(b, ["cx", "cy"]).where(F.col("pa") < F.col("pb"))
+    _, proper = segments_intersect((F.col("x0a"), F.col("y0a")), (F.col("x1a"), F.col("y1a")),
+                                   (F.col("x0b"), F.col("y0b")), (F.col("x1b"), F.col("y1b")))
+    rx, ry = F.col("x1a") - F.col("x0a"), F.col("y1a") - F.col("y0a")
+    sx, sy = F.col("x1b") - F.col("x0b"), F.col("y1b") - F.col("y0b")
+    t = ((F.col("x0b") - F.col("x0a")) * sy - (F.col("y0b") - F.col("y0a")) * sx) / (rx * sy - ry * sx)
+    return j.where(proper).select((F.col("x0a") + t * rx).alias("x"))
+
+
+def overlap_pieces(rings: DataFrame, tile: float = 5000.0, bucket: float = 20.0, band: float = 2000.0,
+                   cell: float = 200.0) -> DataFrame:
+    """Trapezoid pieces covered by at least one ring: s0, s1, lower/upper edge heights, n_covering, area_m2.
+
+    `rings` has pid and ring (closed).
+    """
+    edges = _directed_edges(rings)
+    xs = edges.select(F.col("x0").alias("x")).unionByName(edges.select(F.col("x1").alias("x"))).unionByName(
+        _crossing_xs(edges, cell))
+    xs = xs.withColumn("tx", F.floor(F.col("x") / tile))
+    borders = xs.select("tx").distinct()
+    borders = borders.select("tx", (F.col("tx") * tile).alias("x")).unionByName(
+        borders.select("tx", ((F.col("tx") + 1) * tile).alias("x")))
+    cuts = xs.unionByName(borders.select("x", "tx")).distinct()
+    w = Window.partitionBy("tx").orderBy("x")
+    slabs = cuts.select("tx", F.col("x").alias("s0"), F.lead("x").over(w).alias("s1")).where(
+        F.col("s1").isNotNull() & (F.col("s1") > F.col("s0")))
+    slabs = slabs.withColumn("kb", F.floor(((F.col("s0") + F.col("s1")) / 2) / bucket))
+    eb = edges.select("*", F.explode(F.sequence(F.floor(F.col("x0") / bucket), F.floor(F.col("x1") / bucket))).alias("kb"))
+    span = slabs.join(eb, "kb").where((F.col("x0") <= F.col("s0")) & (F.col("s1") <= F.col("x1")))
+
+    def y_at(x):
+        return F.col("y0") + (F.col("y1") - F.col("y0")) * (x - F.col("x0")) / (F.col("x1") - F.col("x0"))
+
+    rows = span.select(
+        "s0", "s1", "step", y_at((F.col("s0") + F.col("s1")) / 2).alias("ym"), y_at(F.col("s0")).alias("ya"),
+        y_at(F.col("s1")).alias("yb"),
+    ).withColumn("band", F.floor(F.col("ym") / band))
+    per_band = rows.groupBy("s0", "band").agg(
+        F.sum("step").alias("bsum"), F.min(F.struct("ym", "ya", "yb")).alias("first"))
+    wb = Window.partitionBy("s0").orderBy("band")
+    per_band = per_band.select(
+        "s0", "band", F.coalesce(F.sum("bsum").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("off"),
+        F.lead("first").over(wb).alias("next_first"),
+    )
+    wr = Window.partitionBy("s0", "band").orderBy("ym", F.desc("step"))
+    scanned = rows.join(per_band, ["s0", "band"]).select(
+        "s0", "s1", "ya", "yb",
+        (F.col("off") + F.sum("step").over(wr.rowsBetween(Window.unboundedPreceding, 0))).alias("n_covering"),
+        F.coalesce(F.lead(F.struct("ym", "ya", "yb")).over(wr), F.col("next_first")).alias("up"),
+    )
+    pieces = scanned.where((F.col("n_covering") > 0) & F.col("up").isNotNull()).select(
+        "s0", "s1", F.col("ya").alias("low_s0"), F.col("yb").alias("low_s1"), F.col("up.ya").alias("up_s0"),
+        F.col("up.yb").alias("up_s1"), F.col("n_covering").cast("int").alias("n_covering"),
+    )
+    area = (F.col("s1") - F.col("s0")) * ((F.col("up_s0") - F.col("low_s0")) + (F.col("up_s1") - F.col("low_s1"))) / 2
+    return pieces.withColumn("area_m2", area).where(F.col("area_m2") > 0)

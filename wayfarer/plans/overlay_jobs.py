@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.operators import dissolve, overlay
+from wayfarer.operators import dissolve, overlay, slabs
 from wayfarer.operators.spatial import layer, polygons
 from wayfarer.sources.tables import read_table
 
@@ -48,6 +48,13 @@ def split_trails_by_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def poi_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catchment overlay pieces, each with the number of catchments covering it."""
+    buffers = overlay.poi_buffers(layer(_features(spark, data_dir), "pois")).select(
+        F.col("feature_id").alias("pid"), "ring")
+    return slabs.overlap_pieces(buffers)
+
+
 def dissolve_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land-use polygons merged by label, one row per connected part, with summed area."""
     lu = polygons(_features(spark, data_dir), "land_use").select(
