@@ -190,3 +190,21 @@ def test_overlap_pieces_conserve_area_and_count_coverage(spark, sf01):
         y = lo + (hi - lo) * 0.5
         n = sum(1 for ring in rings if _inside((x, y), ring))
         assert n == r.n_covering
+
+
+def test_overlay_union_conserves_area(spark, sf01):
+    from wayfarer.functions.geometry import ring_area
+    from wayfarer.operators.spatial import layer, polygons
+
+    feats = spark.read.parquet(f"{sf01}/map_features.parquet")
+    total = 0.0
+    for name in ("county", "land_use", "census_blocks"):
+        total += polygons(feats, name).agg(F.sum(F.abs(ring_area(F.col("ring"))))).first()[0]
+    total += overlay.poi_buffers(layer(feats, "pois")).agg(F.sum("area_m2")).first()[0]
+    pieces = overlay_jobs.overlay_union(spark, sf01)
+    got = pieces.agg(F.sum(F.col("area_m2") * F.col("n_covering"))).first()[0]
+    assert math.isclose(total, got, rel_tol=1e-9)
+    covered_by = pieces.select(
+        (F.col("county_id").isNotNull().cast("int") + F.col("land_use_id").isNotNull().cast("int")
+         + F.col("census_blocks_id").isNotNull().cast("int") + F.col("poi_count")).alias("k"), "n_covering")
+    assert covered_by.where("k < 1").count() == 0

@@ -55,6 +55,11 @@ def poi_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return slabs.overlap_pieces(buffers)
 
 
+def overlay_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full outer overlay of ownership, land use, census blocks and POI coverage as attributed pieces."""
+    return overlay.overlay_union(_features(spark, data_dir))
+
+
 def dissolve_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land-use polygons merged by label, one row per connected part, with summed area."""
     lu = polygons(_features(spark, data_dir), "land_use").select(
