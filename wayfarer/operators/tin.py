@@ -1,0 +1,169 @@
+"""Triangulated surfaces: tiled Delaunay triangulation and linear interpolation at cell centres.
+
+Points are replicated into every tile whose halo covers them; each tile is
+triangulated on its own (Bowyer-Watson in a grouped pandas function).  A
+triangle is certain when its circumcircle, clipped to the data extent, lies
+inside the tile plus halo: no point outside can fall in it.  The tile holding
+a certain triangle's centroid owns it.  Tiles with uncertain triangles are
+triangulated again with a wider halo, and so are tiles whose local hull
+reaches into the tile itself, since there the true triangles may need points
+beyond the halo.  A tiny deterministic shift by point id
+breaks the ties of cocircular points, so every tile sees the same triangles.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wayfarer.session import materialize
+
+TRI_SCHEMA = ("raster_id string, tx long, ty long, a long, b long, c long, ax double, ay double, az double, bx double, by double, "
+              "bz double, cx double, cy double, cz double, certain boolean")
+
+
+def _circum(p, q, r):
+    ax, ay = p
+    bx, by = q
+    cx, cy = r
+    d = 2 * (ax * (by - cy) + bx * (cy - ay) + cx * (ay - by))
+    if d == 0:
+        return None
+    ux = ((ax * ax + ay * ay) * (by - cy) + (bx * bx + by * by) * (cy - ay) + (cx * cx + cy * cy) * (ay - by)) / d
+    uy = ((ax * ax + ay * ay) * (cx - bx) + (bx * bx + by * by) * (ax - cx) + (cx * cx + cy * cy) * (bx - ax)) / d
+    return ux, uy, (ax - ux) ** 2 + (ay - uy) ** 2
+
+
+def delaunay(xy: np.ndarray, with_hull: bool = False):
+    """Bowyer-Watson triangulation of points (n x 2); triangles as index triples.
+
+    With `with_hull`, also returns the indices of points on the hull (those
+    sharing a triangle with the helper super-triangle).
+    """
+    n = len(xy)
+    if n < 3:
+        return ([], set(range(n))) if with_hull else []
+    lo, hi = xy.min(axis=0), xy.max(axis=0)
+    span = float(max(hi - lo)) or 1.0
+    mid = (lo + hi) / 2
+    pts = [tuple(p) for p in xy] + [(mid[0] - 20 * span, mid[1] - span), (mid[0] + 20 * span, mid[1] - span),
+                                    (mid[0], mid[1] + 20 * span)]
+    tris = {(n, n + 1, n + 2): _circum(pts[n], pts[n + 1], pts[n + 2])}
+    for i in range(n):
+        px, py = pts[i]
+        bad = [t for t, cc in tris.items() if cc is not None and (px - cc[0]) ** 2 + (py - cc[1]) ** 2 < cc[2]]
+        edges = {}
+        for t in bad:
+            for e in ((t[0], t[1]), (t[1], t[2]), (t[2], t[0])):
+                k = (min(e), max(e))
+                edges[k] = edges.get(k, 0) + 1
+            del tris[t]
+        for (u, v), cnt in edges.items():
+            if cnt == 1:
+                tris[(u, v, i)] = _circum(pts[u], pts[v], pts[i])
+    inner = [t for t in tris if max(t) < n]
+    if with_hull:
+        hull = {v for t in tris if max(t) >= n for v in t if v < n}
+        return inner, hull
+    return inner
+
+
+def _triangulate(tile: float, halo: float, extent: tuple[float, float, float, float]):
+    ex0, ey0, ex1, ey1 = extent
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        rid = pdf["raster_id"].iloc[0]
+        tx, ty = int(pdf["tx"].iloc[0]), int(pdf["ty"].iloc[0])
+        ids = pdf["pid"].to_numpy()
+        xy = np.stack([pdf["x"].to_numpy() + (ids % 9973) * 1e-7, pdf["y"].to_numpy() + (ids % 7919) * 1e-7], axis=1)
+        z = pdf["z"].to_numpy()
+        x0, y0 = tx * tile, ty * tile
+        rows = []
+        triangles, hull = delaunay(xy, with_hull=True)
+        hull_inside = any(x0 <= xy[v, 0] < x0 + tile and y0 <= xy[v, 1] < y0 + tile for v in hull)
+        for a, b, c in triangles:
+            cc = _circum(tuple(xy[a]), tuple(xy[b]), tuple(xy[c]))
+            if cc is None:
+                continue
+            gx = (xy[a, 0] + xy[b, 0] + xy[c, 0]) / 3
+            gy = (xy[a, 1] + xy[b, 1] + xy[c, 1]) / 3
+            if not (x0 <= gx < x0 + tile and y0 <= gy < y0 + tile):
+                continue
+            r = np.sqrt(cc[2])
+            bx0, by0 = max(cc[0] - r, ex0), max(cc[1] - r, ey0)
+            bx1, by1 = min(cc[0] + r, ex1), min(cc[1] + r, ey1)
+            certain = (not hull_inside) and (bx0 >= x0 - halo) and (by0 >= y0 - halo) and (bx1 <= x0 + tile + halo) \
+                and (by1 <= y0 + tile + halo)
+            rows.append((rid, tx, ty, int(ids[a]), int(ids[b]), int(ids[c]), float(pdf["x"].iloc[a]), float(pdf["y"].iloc[a]),
+                         float(z[a]), float(pdf["x"].iloc[b]), float(pdf["y"].iloc[b]), float(z[b]),
+                         float(pdf["x"].iloc[c]), float(pdf["y"].iloc[c]), float(z[c]), bool(certain)))
+        cols = ["raster_id", "tx", "ty", "a", "b", "c", "ax", "ay", "az", "bx", "by", "bz", "cx", "cy", "cz", "certain"]
+        return pd.DataFrame(rows, columns=cols)
+
+    return run
+
+
+def _replicate(points: DataFrame, tile: float, halo: float) -> DataFrame:
+    tiles = F.flatten(F.transform(
+        F.sequence(F.floor((F.col("x") - halo) / tile), F.floor((F.col("x") + halo) / tile)),
+        lambda i: F.transform(F.sequence(F.floor((F.col("y") - halo) / tile), F.floor((F.col("y") + halo) / tile)),
+                              lambda j: F.struct(i.alias("tx"), j.alias("ty")))))
+    return points.select("raster_id", "pid", "x", "y", "z", F.explode(tiles).alias("t")).select(
+        "raster_id", F.col("t.tx").alias("tx"), F.col("t.ty").alias("ty"), "pid", "x", "y", "z")
+
+
+def build_tin(points: DataFrame, tile: float = 2000.0, halo: float = 600.0, max_levels: int = 6) -> DataFrame:
+    """Triangles (a, b, c point ids with coordinates and z) of the Delaunay triangulation of each
+    raster's points (raster_id, pid, x, y, z)."""
+    ext = points.agg(F.min("x"), F.min("y"), F.max("x"), F.max("y")).first()
+    if ext[0] is None:
+        return points.sparkSession.createDataFrame([], TRI_SCHEMA)
+    extent = (float(ext[0]), float(ext[1]), float(ext[2]), float(ext[3]))
+    span = max(extent[2] - extent[0], extent[3] - extent[1])
+    done = None
+    todo_tiles = None
+    h = halo
+    for level in range(max_levels):
+        rep = _replicate(points, tile, h)
+        if todo_tiles is not None:
+            rep = rep.join(todo_tiles, ["raster_id", "tx", "ty"], "left_semi")
+        last = level == max_levels - 1 or h >= span
+        tris = rep.groupBy("raster_id", "tx", "ty").applyInPandas(_triangulate(tile, h, extent), TRI_SCHEMA)
+        tris = materialize(tris)
+        uncertain = tris.where(~F.col("certain")).select("raster_id", "tx", "ty").distinct()
+        settled = tris.join(uncertain, ["raster_id", "tx", "ty"], "left_anti") if not last else tris
+        done = settled if done is None else done.unionByName(settled)
+        if last or uncertain.isEmpty():
+            break
+        todo_tiles = materialize(uncertain)
+        h *= 4
+    return done.drop("certain")
+
+
+def tin_to_cells(tris: DataFrame, grid: DataFrame) -> DataFrame:
+    """Linear (barycentric) value at every grid cell centre inside a triangle; one triangle per cell.
+
+    `grid` has raster_id, x0, y0, s, n_rows, n_cols (cell (r, c) centre at x0 + (c + 0.5)s, y0 - (r + 0.5)s).
+    """
+    t = tris.join(grid, "raster_id")
+    c0 = F.greatest(F.ceil((F.least("ax", "bx", "cx") - F.col("x0")) / F.col("s") - 0.5), F.lit(0))
+    c1 = F.least(F.floor((F.greatest("ax", "bx", "cx") - F.col("x0")) / F.col("s") - 0.5), F.col("n_cols") - 1)
+    r0 = F.greatest(F.ceil((F.col("y0") - F.greatest("ay", "by", "cy")) / F.col("s") - 0.5), F.lit(0))
+    r1 = F.least(F.floor((F.col("y0") - F.least("ay", "by", "cy")) / F.col("s") - 0.5), F.col("n_rows") - 1)
+    cells = t.select("*", F.explode(F.sequence(r0.cast("int"), F.greatest(r1.cast("int"), r0.cast("int") - 1))).alias("row")).select(
+        "*", F.explode(F.sequence(c0.cast("int"), F.greatest(c1.cast("int"), c0.cast("int") - 1))).alias("col"))
+    cells = cells.where((F.col("row") >= r0) & (F.col("row") <= r1) & (F.col("col") >= c0) & (F.col("col") <= c1))
+    px = F.col("x0") + (F.col("col") + 0.5) * F.col("s")
+    py = F.col("y0") - (F.col("row") + 0.5) * F.col("s")
+    det = (F.col("by") - F.col("cy")) * (F.col("ax") - F.col("cx")) + (F.col("cx") - F.col("bx")) * (F.col("ay") - F.col("cy"))
+    l1 = ((F.col("by") - F.col("cy")) * (px - F.col("cx")) + (F.col("cx") - F.col("bx")) * (py - F.col("cy"))) / det
+    l2 = ((F.col("cy") - F.col("ay")) * (px - F.col("cx")) + (F.col("ax") - F.col("cx")) * (py - F.col("cy"))) / det
+    l3 = 1 - l1 - l2
+    eps = -1e-12
+    inside = (det != 0) & (l1 >= eps) & (l2 >= eps) & (l3 >= eps)
+    val = l1 * F.col("az") + l2 * F.col("bz") + l3 * F.col("cz")
+    hit = cells.where(inside).select("raster_id", "row", "col", F.struct("a", "b", "c", val.alias("v")).alias("h"))
+    best = hit.groupBy("raster_id", "row", "col").agg(F.min("h").alias("h"))
+    return best.select("raster_id", "row", "col", F.col("h.v").alias("value"))

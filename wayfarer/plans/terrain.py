@@ -386,3 +386,17 @@ SELECT d.variable, d.x, d.y, CAST(date '2024-01-01' + INTERVAL (d.slice - 1) MON
        coalesce(o.value, 0.0) AS value
 FROM dense d LEFT JOIN obs o USING (variable, x, y, slice)
 """
+
+
+def tin_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delaunay surface over the thinned point cloud, interpolated linearly at every elevation cell centre."""
+    from wayfarer.operators import tin
+
+    cells = _cells(spark, data_dir, keep_frame=True).where(F.col("band") == "elevation")
+    pts = ops.thin_cells(cells).select(
+        "raster_id", (F.col("row").cast("long") * 1000003 + F.col("col")).alias("pid"), "x", "y", "z")
+    tris = tin.build_tin(pts)
+    grid = cells.groupBy("raster_id").agg(
+        F.first("x0").alias("x0"), F.first("y0").alias("y0"), F.first("s").alias("s"),
+        (F.max("row") + 1).alias("n_rows"), (F.max("col") + 1).alias("n_cols"))
+    return tin.tin_to_cells(tris, grid)
