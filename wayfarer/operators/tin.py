@@ -39,8 +39,10 @@ def _circum(p, q, r):
 def delaunay(xy: np.ndarray, with_hull: bool = False):
     """Bowyer-Watson triangulation of points (n x 2); triangles as index triples.
 
-    With `with_hull`, also returns the indices of points on the hull (those
-    sharing a triangle with the helper super-triangle).
+    Circumcircles live in numpy arrays, so finding the triangles a new point
+    invalidates is one vectorised test.  With `with_hull`, also returns the
+    indices of points on the hull (those sharing a triangle with the helper
+    super-triangle).
     """
     n = len(xy)
     if n < 3:
@@ -48,24 +50,50 @@ def delaunay(xy: np.ndarray, with_hull: bool = False):
     lo, hi = xy.min(axis=0), xy.max(axis=0)
     span = float(max(hi - lo)) or 1.0
     mid = (lo + hi) / 2
-    pts = [tuple(p) for p in xy] + [(mid[0] - 20 * span, mid[1] - span), (mid[0] + 20 * span, mid[1] - span),
-                                    (mid[0], mid[1] + 20 * span)]
-    tris = {(n, n + 1, n + 2): _circum(pts[n], pts[n + 1], pts[n + 2])}
+    pts = np.vstack([xy, [[mid[0] - 20 * span, mid[1] - span], [mid[0] + 20 * span, mid[1] - span],
+                          [mid[0], mid[1] + 20 * span]]])
+    cap = 10 * n + 16
+    verts = np.zeros((cap, 3), dtype=np.int64)
+    cx = np.zeros(cap)
+    cy = np.zeros(cap)
+    r2 = np.full(cap, -1.0)
+    alive = np.zeros(cap, dtype=bool)
+    top = 0
+
+    def add(a, b, c):
+        nonlocal top, verts, cx, cy, r2, alive
+        if top == len(alive):
+            grow = len(alive)
+            verts = np.vstack([verts, np.zeros((grow, 3), dtype=np.int64)])
+            cx, cy = np.concatenate([cx, np.zeros(grow)]), np.concatenate([cy, np.zeros(grow)])
+            r2, alive = np.concatenate([r2, np.full(grow, -1.0)]), np.concatenate([alive, np.zeros(grow, dtype=bool)])
+        cc = _circum(tuple(pts[a]), tuple(pts[b]), tuple(pts[c]))
+        verts[top] = (a, b, c)
+        if cc is None:
+            cx[top], cy[top], r2[top] = 0.0, 0.0, -1.0
+        else:
+            cx[top], cy[top], r2[top] = cc
+        alive[top] = True
+        top += 1
+
+    add(n, n + 1, n + 2)
     for i in range(n):
         px, py = pts[i]
-        bad = [t for t, cc in tris.items() if cc is not None and (px - cc[0]) ** 2 + (py - cc[1]) ** 2 < cc[2]]
+        bad = np.nonzero(alive[:top] & (((px - cx[:top]) ** 2 + (py - cy[:top]) ** 2) < r2[:top]))[0]
         edges = {}
         for t in bad:
-            for e in ((t[0], t[1]), (t[1], t[2]), (t[2], t[0])):
-                k = (min(e), max(e))
+            a, b, c = verts[t]
+            for u, v in ((a, b), (b, c), (c, a)):
+                k = (u, v) if u < v else (v, u)
                 edges[k] = edges.get(k, 0) + 1
-            del tris[t]
+        alive[bad] = False
         for (u, v), cnt in edges.items():
             if cnt == 1:
-                tris[(u, v, i)] = _circum(pts[u], pts[v], pts[i])
-    inner = [t for t in tris if max(t) < n]
+                add(int(u), int(v), i)
+    live = [tuple(int(v) for v in verts[t]) for t in np.nonzero(alive[:top])[0]]
+    inner = [t for t in live if max(t) < n]
     if with_hull:
-        hull = {v for t in tris if max(t) >= n for v in t if v < n}
+        hull = {v for t in live if max(t) >= n for v in t if v < n}
         return inner, hull
     return inner
 
