@@ -34,6 +34,12 @@ def low_income_od_flows(spark: SparkSession, data_dir: str, income: str = "<$25K
     return ops.od_by_attribute(ops.linked_trip_endpoints(legs), legs, households, "income_broad", income)
 
 
+def write_low_income_od_flows(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Writes the low-income flow table; returns it re-read."""
+    low_income_od_flows(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/low_income_od_flows")
+    return spark.read.parquet(f"{out_dir}/low_income_od_flows")
+
+
 def od_flows_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linked-trip flows for every household income band at once."""
     legs = _legs(spark, data_dir)

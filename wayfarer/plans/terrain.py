@@ -7,7 +7,7 @@ the tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.operators import raster as ops
@@ -162,6 +162,66 @@ def land_cover_points(spark: SparkSession, data_dir: str, size_m: float = 3000.0
     )
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def load_raster_cells(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Writes the cell table partitioned by raster, skipping rasters already loaded; returns the skipped tiles.
+
+    A manifest of loaded tiles sits beside the cells; on a rerun, tiles of
+    rasters already in it are left out, and tiles rejected as bad are reported.
+    """
+    tiles = _tiles(spark, data_dir)
+    manifest = f"{out_dir}/loaded_tiles"
+    if _path_exists(spark, manifest):
+        done = spark.read.parquet(manifest).select("raster_id").distinct()
+        tiles = tiles.join(done, "raster_id", "left_anti")
+    skipped = ops.skipped_tiles(tiles)
+    skipped.write.mode("append").parquet(f"{out_dir}/skipped_tiles")
+    ops.raster_cells(tiles).write.mode("append").partitionBy("raster_id").parquet(f"{out_dir}/cells")
+    tiles.select(*ops.TILE_KEY).distinct().write.mode("append").parquet(manifest)
+    return spark.read.parquet(f"{out_dir}/skipped_tiles")
+
+
+def _geojson_points(points: DataFrame, per_file: int = 5000) -> DataFrame:
+    """FeatureCollection text per raster and chunk of points (never one row for a whole layer)."""
+    feat = F.to_json(F.struct(
+        F.lit("Feature").alias("type"),
+        F.struct(F.lit("Point").alias("type"), F.array("x", "y").alias("coordinates")).alias("geometry"),
+        F.struct("grid_code").alias("properties"),
+    ))
+    keyed = points.withColumn("k", F.row_number().over(Window.partitionBy("raster_id").orderBy("x", "y")))
+    per = keyed.groupBy("raster_id", F.floor(F.col("k") / per_file).alias("chunk")).agg(
+        F.sort_array(F.collect_list(F.struct("k", feat.alias("f")))).alias("fs"))
+    return per.select("raster_id", "chunk", F.concat(
+        F.lit('{"type":"FeatureCollection","features":['), F.array_join(F.transform("fs", lambda e: e["f"]), ","),
+        F.lit("]}")).alias("geojson"))
+
+
+def _publish_points(spark: SparkSession, data_dir: str, out_dir: str, points: DataFrame, name: str) -> DataFrame:
+    tiles = _tiles(spark, data_dir)
+    ops.raster_metadata_check(tiles).write.mode("overwrite").parquet(f"{out_dir}/{name}_metadata_check")
+    ops.raster_value_range_check(ops.raster_cells(tiles)).write.mode("overwrite").parquet(
+        f"{out_dir}/{name}_value_range_check")
+    points.write.mode("overwrite").parquet(f"{out_dir}/{name}_points")
+    stored = spark.read.parquet(f"{out_dir}/{name}_points")
+    _geojson_points(stored).write.mode("overwrite").parquet(f"{out_dir}/{name}_geojson")
+    return stored
+
+
+def publish_elevation_points(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Elevation job: writes the checks, the coarse point layer and its GeoJSON; returns the layer."""
+    return _publish_points(spark, data_dir, out_dir, elevation_points(spark, data_dir), "elevation")
+
+
+def publish_land_cover_points(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Land-cover job: writes the checks, the coarse point layer and its GeoJSON; returns the layer."""
+    return _publish_points(spark, data_dir, out_dir, land_cover_points(spark, data_dir), "land_cover")
+
+
 # First month of the stacked time slices.
 CUBE_START = "2024-01-01"
 
