@@ -104,9 +104,11 @@ def edited_timetable_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_edited_timetable(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Writes the edited stop_times as headered CSV and the rejected rows; returns the CSV re-read."""
     exported, rejected = edited_timetable(spark, data_dir)
-    exported.write.mode("overwrite").option("header", True).csv(f"{out_dir}/stop_times_csv")
+    (exported.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(f"{out_dir}/stop_times_csv"))
     rejected.write.mode("overwrite").parquet(f"{out_dir}/stop_times_rejected")
-    return spark.read.option("header", True).schema(
+    return spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False).schema(
         "trip_id string, arrival_time string, departure_time string, stop_id string, stop_sequence int"
     ).csv(f"{out_dir}/stop_times_csv")
 
