@@ -57,26 +57,37 @@ def _tile_dijkstra(pdf: pd.DataFrame) -> pd.DataFrame:
     is_own[orr, occ] = True
     before = dist[orr, occ].copy()
     s = float(pdf["s"].iloc[0])
-    heap = [(dist[i, j], i, j) for i, j in zip(rr, cc) if np.isfinite(dist[i, j]) and not np.isnan(cost[i, j])]
+    # Flat Python lists: scalar access on lists is far cheaper than on numpy arrays.
+    cost_l = cost.ravel().tolist()
+    dist_l = dist.ravel().tolist()
+    own_l = is_own.ravel().tolist()
+    diag = SQRT2 * s
+    heap = [(dist_l[k], k) for k in set((rr * w + cc).tolist())
+            if dist_l[k] != math.inf and cost_l[k] == cost_l[k]]
     heapq.heapify(heap)
-    steps = [(-1, -1, SQRT2), (-1, 0, 1.0), (-1, 1, SQRT2), (0, -1, 1.0), (0, 1, 1.0), (1, -1, SQRT2), (1, 0, 1.0),
-             (1, 1, SQRT2)]
+    pop, push = heapq.heappop, heapq.heappush
     while heap:
-        du, i, j = heapq.heappop(heap)
-        if du > dist[i, j]:
+        du, k = pop(heap)
+        if du > dist_l[k]:
             continue
-        cu = cost[i, j]
-        for di, dj, ln in steps:
+        i, j = divmod(k, w)
+        cu = cost_l[k]
+        for di, dj, ln in ((-1, -1, diag), (-1, 0, s), (-1, 1, diag), (0, -1, s), (0, 1, s), (1, -1, diag),
+                           (1, 0, s), (1, 1, diag)):
             a, b = i + di, j + dj
-            if a < 0 or b < 0 or a >= h or b >= w or not is_own[a, b]:
+            if a < 0 or b < 0 or a >= h or b >= w:
                 continue
-            cv = cost[a, b]
-            if np.isnan(cv):
+            m = a * w + b
+            if not own_l[m]:
                 continue
-            nd = du + (cu + cv) / 2.0 * ln * s
-            if nd < dist[a, b]:
-                dist[a, b] = nd
-                heapq.heappush(heap, (nd, a, b))
+            cv = cost_l[m]
+            if cv != cv:
+                continue
+            nd = du + (cu + cv) / 2.0 * ln
+            if nd < dist_l[m]:
+                dist_l[m] = nd
+                push(heap, (nd, m))
+    dist = np.array(dist_l).reshape(h, w)
     after = dist[orr, occ]
     out = own.drop(columns=["halo"]).copy()
     out["dist"] = np.where(np.isfinite(after), after, np.nan)
