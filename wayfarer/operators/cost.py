@@ -10,6 +10,10 @@ round, and a round limit raises instead of returning an unconverged surface.
 
 A step between neighbours costs the mean of both cells' costs times the step
 length (s, or s*sqrt(2) diagonally); NULL-cost cells are impassable.
+
+Tiles default to 1024 x 1024 cells (about a million per task): rounds carry a
+fixed cost, so fewer, larger tiles finish sooner while one tile still fits
+easily in a task's memory.
 """
 
 from __future__ import annotations
@@ -99,7 +103,7 @@ def _tile_of(col: F.Column, tile: int) -> F.Column:
     return F.floor(col / tile).cast("int")
 
 
-def cost_distance(costs: DataFrame, max_rounds: int = 500, tile: int = 256) -> DataFrame:
+def cost_distance(costs: DataFrame, max_rounds: int = 500, tile: int = 1024) -> DataFrame:
     """scenario, raster_id, row, col, dist: least accumulated cost from cell (0, 0) to every reachable cell.
 
     `costs` has scenario, raster_id, row, col, cost (NULL = impassable) and `s`, the cell size.
