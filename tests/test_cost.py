@@ -81,3 +81,14 @@ def test_route_walks_back_to_source(spark, sf01):
         for a, b in zip(rows, rows[1:]):
             assert max(abs(a.row - b.row), abs(a.col - b.col)) == 1
             assert b.dist < a.dist
+
+
+def test_tile_following_equals_pointer_doubling(spark, sf01):
+    from wayfarer.session import materialize
+
+    costs = cost_jobs.cost_surfaces(spark, sf01)
+    dist = materialize(cost.cost_distance(costs))
+    links = materialize(cost.cost_backlinks(dist, costs))
+    a = sorted(tuple(r) for r in cost.least_cost_paths(links, dist).collect())
+    b = sorted(tuple(r) for r in cost.follow_paths(links, dist, tile=40).collect())
+    assert a == b and a

@@ -195,3 +195,72 @@ def least_cost_paths(backlinks: DataFrame, dist: DataFrame) -> DataFrame:
     path = frontier.join(at_source, KEY).where(F.col("step") <= F.col("last"))
     return path.join(dist, [*KEY, "row", "col"]).select(*KEY, F.col("step").cast("int").alias("step"), "row", "col",
                                                           "dist")
+
+
+_PATH_SCHEMA = "scenario string, raster_id string, step long, row int, col int, done boolean, exit boolean"
+
+
+def _follow_in_tile(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Walk back-links from the start cell while inside the tile; emit the cells and the exit cell."""
+    starts = pdf[pdf["is_start"]]
+    links = pdf[~pdf["is_start"]]
+    nxt = {(int(r), int(c)): int(b) for r, c, b in zip(links["row"], links["col"], links["backlink"]) if b == b}
+    inside = set(nxt)
+    rows = []
+    key = (pdf["scenario"].iloc[0], pdf["raster_id"].iloc[0])
+    for r, c, st in zip(starts["row"], starts["col"], starts["step"]):
+        cell, step = (int(r), int(c)), int(st)
+        seen = set()
+        while True:
+            if cell not in inside or cell in seen:
+                rows.append((*key, step, cell[0], cell[1], False, True))
+                break
+            seen.add(cell)
+            code = nxt[cell]
+            rows.append((*key, step, cell[0], cell[1], code == 0, False))
+            if code == 0:
+                break
+            dr, dc = BACKLINK_CODES[code]
+            cell, step = (cell[0] + dr, cell[1] + dc), step + 1
+    return pd.DataFrame(rows, columns=["scenario", "raster_id", "step", "row", "col", "done", "exit"])
+
+
+def follow_paths(backlinks: DataFrame, dist: DataFrame, tile: int = 1024, max_rounds: int = 100000) -> DataFrame:
+    """Least-cost path from each surface's far corner back to the source, following back-links tile by tile.
+
+    Each round loads only the tiles that hold the current path ends, so the
+    number of rounds is the number of tiles a path crosses.  Returns scenario,
+    raster_id, step, row, col, dist; a destination without a path gives no rows.
+    """
+    links = materialize(backlinks.where(F.col("backlink").isNotNull()).select(
+        *KEY, _tile_of(F.col("row"), tile).alias("tr"), _tile_of(F.col("col"), tile).alias("tc"), "row", "col",
+        "backlink"))
+    dest = dist.groupBy(*KEY).agg(F.max(F.struct("row", "col")).alias("d")).select(
+        *KEY, F.col("d.row").alias("row"), F.col("d.col").alias("col"), F.lit(0).cast("bigint").alias("step"))
+    frontier = materialize(dest.join(links.select(*KEY, "row", "col"), [*KEY, "row", "col"], "left_semi"))
+    parts = []
+    for _ in range(max_rounds):
+        if frontier.isEmpty():
+            break
+        f = frontier.select(*KEY, _tile_of(F.col("row"), tile).alias("tr"), _tile_of(F.col("col"), tile).alias("tc"),
+                            "row", "col", "step")
+        sub = links.join(f.select(*KEY, "tr", "tc").distinct(), [*KEY, "tr", "tc"], "left_semi")
+        work = sub.select(*KEY, "tr", "tc", "row", "col", "backlink", F.lit(None).cast("bigint").alias("step"),
+                          F.lit(False).alias("is_start")).unionByName(
+            f.select(*KEY, "tr", "tc", "row", "col", F.lit(None).cast("int").alias("backlink"), "step",
+                     F.lit(True).alias("is_start")))
+        walked = materialize(work.groupBy(*KEY, "tr", "tc").applyInPandas(_follow_in_tile, _PATH_SCHEMA))
+        parts.append(walked.where(~F.col("exit")).select(*KEY, "step", "row", "col"))
+        ends = walked.where(F.col("exit")).select(*KEY, "row", "col", "step")
+        frontier = materialize(ends.join(links.select(*KEY, "row", "col"), [*KEY, "row", "col"], "left_semi"))
+    else:
+        raise RuntimeError(f"path following did not finish within {max_rounds} rounds")
+    if not parts:
+        return dist.select(*KEY, F.lit(0).alias("step"), "row", "col", "dist").where(F.lit(False))
+    path = parts[0]
+    for p in parts[1:]:
+        path = path.unionByName(p)
+    reached = path.join(path.join(dist, [*KEY, "row", "col"]).where((F.col("row") == 0) & (F.col("col") == 0))
+                        .select(*KEY).distinct(), KEY, "left_semi")
+    return reached.join(dist, [*KEY, "row", "col"]).select(*KEY, F.col("step").cast("int").alias("step"), "row", "col",
+                                                            "dist")

@@ -38,7 +38,7 @@ def least_cost_route(spark: SparkSession, data_dir: str) -> DataFrame:
     costs = cost_surfaces(spark, data_dir)
     dist = materialize(cost.cost_distance(costs))
     links = materialize(cost.cost_backlinks(dist, costs))
-    return cost.least_cost_paths(links, dist)
+    return cost.follow_paths(links, dist)
 
 
 def write_least_cost_route(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -55,6 +55,6 @@ def write_least_cost_route(spark: SparkSession, data_dir: str, out_dir: str) ->
     dist = spark.read.parquet(f"{out_dir}/cost_distance")
     links = cost.cost_backlinks(dist, costs)
     links.write.mode("overwrite").parquet(f"{out_dir}/cost_backlink")
-    path = cost.least_cost_paths(spark.read.parquet(f"{out_dir}/cost_backlink"), dist)
+    path = cost.follow_paths(spark.read.parquet(f"{out_dir}/cost_backlink"), dist)
     path.write.mode("overwrite").parquet(f"{out_dir}/least_cost_path")
     return spark.read.parquet(f"{out_dir}/least_cost_path")
