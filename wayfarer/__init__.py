@@ -1,0 +1 @@
+"""wayfarer: spatial and transit analytics as PySpark DataFrame jobs."""

@@ -1,0 +1 @@
+"""Column expressions: clock text, map projection and planar geometry."""
