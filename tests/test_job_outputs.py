@@ -5,6 +5,8 @@ import os
 import tempfile
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from wayfarer.plans import feed, overlay_jobs, schedule, survey, terrain, transit, weather
 
 
@@ -19,7 +21,7 @@ def _out():
 def test_raster_cells_load_skips_loaded_rasters(spark, sf01):
     out = _out()
     skipped = terrain.load_raster_cells(spark, sf01, out)
-    cells = spark.read.parquet(f"{out}/cells")
+    cells = terrain.loaded_raster_cells(spark, out)
     assert _rows(cells) == _rows(terrain.raster_cells(spark, sf01))
     n_skipped = skipped.count()
     terrain.load_raster_cells(spark, sf01, out)
@@ -27,6 +29,18 @@ def test_raster_cells_load_skips_loaded_rasters(spark, sf01):
     assert spark.read.parquet(f"{out}/skipped_tiles").count() == n_skipped
 
 
+def test_late_tile_of_a_loaded_raster_is_loaded(spark, sf01):
+    out, early = _out(), _out()
+    tiles = spark.read.parquet(f"{sf01}/raster_tiles.parquet")
+    late = tiles.select("raster_id", "tile_row", "tile_col").orderBy("raster_id", "tile_row", "tile_col").first()
+    is_late = (F.col("raster_id") == late[0]) & (F.col("tile_row") == late[1]) & (F.col("tile_col") == late[2])
+    tiles.where(~is_late).write.parquet(f"{early}/raster_tiles.parquet")
+    terrain.load_raster_cells(spark, early, out)
+    assert _rows(terrain.loaded_raster_cells(spark, out)) == _rows(terrain.raster_cells(spark, early))
+    terrain.load_raster_cells(spark, sf01, out)
+    assert _rows(terrain.loaded_raster_cells(spark, out)) == _rows(terrain.raster_cells(spark, sf01))
+
+
 def test_point_layers_publish_checks_and_geojson(spark, sf01):
     out = _out()
     for publish, query, name in ((terrain.publish_elevation_points, terrain.elevation_points, "elevation"),

@@ -1,6 +1,7 @@
 from pyspark.sql import Row
 
 from wayfarer.operators import survey as ops
+from wayfarer.plans import survey
 
 LEG = "linked_trip_id leg_num person_id hh_id o_bg d_bg duration distance d_purpose mode_group".split()
 
@@ -31,3 +32,35 @@ def test_tied_modes_both_dominant(spark):
     ])
     got = sorted(tuple(r) for r in ops.dominant_modes(df).collect())
     assert got == [(1, "Vehicle"), (1, "Walk")]
+
+
+def test_flows_follow_ties_null_zones_and_repeated_legs(spark):
+    df = legs(spark, [
+        (1, 1, 1, 1, 10, 20, 1.0, 1.0, "Shop", "Vehicle"),
+        (1, 1, 1, 1, 10, 20, 1.0, 1.0, "Shop", "Vehicle"),   # the same leg again
+        (1, 2, 2, 2, 20, 40, 1.0, 3.0, "Work", "Walk"),
+        (2, 3, 1, 1, 10, 40, 1.0, 1.0, "Work", "Vehicle"),
+        (3, 1, 3, 3, None, 40, 1.0, 1.0, "Home", "Vehicle"),
+    ])
+    households = spark.createDataFrame([(1, "low"), (2, "low"), (3, None)], "hh_id bigint, income_broad string")
+    persons = spark.createDataFrame([(1, "A"), (2, "A"), (3, "B")], "person_id bigint, race_ethnicity string")
+    ends = ops.linked_trip_endpoints(df)
+    rows = lambda found: sorted((tuple(r) for r in found.collect()), key=str)
+    assert rows(ops.od_by_income(ends, df, households)) == [("low", 10, 40, 3)]
+    assert rows(ops.od_by_attribute(ends, df, households, "income_broad", "low")) == [(10, 40, 3)]
+    assert rows(ops.od_by_traveller(ends, df, persons)) == [("A", 10, 40, 3), ("B", None, 40, 1)]
+    assert rows(ops.od_by_purpose(ends, df, "Work")) == [(10, 40, 2)]
+    assert rows(ops.od_by_dominant_mode(ends, df, "Vehicle")) == [(10, 40, 1), (None, 40, 1)]
+
+
+def test_endpoints_of_all_trips_match_a_plain_walk_over_the_legs(spark, sf01):
+    trips = {}
+    for r in spark.read.parquet(f"{sf01}/survey_legs.parquet").collect():
+        trips.setdefault(r.linked_trip_id, []).append(r)
+    want = set()
+    for trip, rows in trips.items():
+        numbers = [r.leg_num for r in rows]
+        starts = {r.o_bg for r in rows if r.leg_num == min(numbers)}
+        want |= {(trip, o, r.d_bg) for r in rows if r.leg_num == max(numbers) for o in starts}
+    got = [tuple(r) for r in survey.linked_trip_endpoints(spark, sf01).collect()]
+    assert len(got) == len(want) and set(got) == want

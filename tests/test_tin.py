@@ -37,3 +37,13 @@ def test_linear_surface_reproduces_a_plane(spark):
     for c in cells:
         x, y = (c.col + 0.5) * 50.0, 3000.0 - (c.row + 0.5) * 50.0
         assert abs(c.value - (2.0 + 0.01 * x - 0.02 * y)) < 1e-6
+
+
+def test_a_gap_wider_than_the_tiles_is_spanned(spark):
+    rnd = random.Random(2)
+    rows = [("r", i, rnd.uniform(0, 900) + 3700 * (i % 2), rnd.uniform(0, 2000), 1.0) for i in range(200)]
+    pts = spark.createDataFrame(rows, "raster_id string, pid long, x double, y double, z double")
+    area = lambda t: abs((t.bx - t.ax) * (t.cy - t.ay) - (t.by - t.ay) * (t.cx - t.ax)) / 2
+    tiled = sum(map(area, tin.build_tin(pts, tile=700.0, halo=150.0).collect()))
+    whole = sum(map(area, tin.build_tin(pts, tile=100000.0, halo=100000.0).collect()))
+    assert abs(tiled - whole) < 1e-3 * whole and tiled > 8e6

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import Row
 
-from wayfarer.operators import spatial
+from wayfarer.operators import spatial, survey
 from wayfarer.plans import spatial_jobs
 
 
@@ -92,3 +92,15 @@ def test_corner_touch_counts_and_overlap_does_not(spark):
     assert ("A", "D") not in got and ("B", "D") not in got
     assert ("A", "E") not in got
     assert ("E", "B") in got
+
+
+def test_zone_in_the_bay_of_a_concave_one_touches_it(spark):
+    bay = [(0, 0), (30, 0), (30, 10), (10, 10), (10, 20), (30, 20), (30, 30), (0, 30), (0, 0)]
+    ring = [Row(x=float(x), y=float(y)) for x, y in bay]
+    rows = [("C", ring), ("B", _square(10.0, 10.0, 10.0)), ("I", _square(2.0, 2.0, 5.0))]
+    df = spark.createDataFrame(rows, "zone_id string, ring array<struct<x:double,y:double>>")
+    assert {(r.zone_a, r.zone_b) for r in spatial.zone_adjacency(df).collect()} == {("B", "C"), ("C", "B")}
+    trips = spark.createDataFrame([(1, 1), (1, 2)], "o int, d int").selectExpr(
+        "CASE o WHEN 1 THEN 'C' END AS o_bg", "CASE d WHEN 1 THEN 'B' ELSE 'I' END AS d_bg")
+    got = survey.non_adjacent_trip_counts(trips, df.selectExpr("zone_id AS geoid10"), spatial.zone_adjacency(df)).collect()
+    assert {r.geoid10: r.non_adjacent_trip_count for r in got} == {"B": 0, "C": 1, "I": 0}

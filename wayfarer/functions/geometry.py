@@ -57,6 +57,23 @@ def ring_area(ring: Column) -> Column:
     return F.aggregate(edge_indices(ring), F.lit(0.0), term) / 2
 
 
+def ring_inner_point(ring: Column) -> tuple[Column, Column]:
+    """A point strictly inside a simple closed ring, concave ones included.
+
+    It lies on a horizontal line between the two lowest different heights of
+    vertices, halfway between the first two edges that the line crosses.
+    """
+    heights = F.array_sort(F.array_distinct(F.transform(ring, lambda p: p["y"])))
+    y = (F.get(heights, F.lit(0)) + F.get(heights, F.lit(1))) / 2
+
+    def crossing(i: Column) -> Column:
+        (ax, ay), (bx, by) = _pt(ring, i), _pt(ring, i + 1)
+        return F.when((ay > y) != (by > y), ax + (y - ay) * (bx - ax) / (by - ay))
+
+    xs = F.array_sort(F.filter(F.transform(edge_indices(ring), crossing), lambda x: x.isNotNull()))
+    return (F.get(xs, F.lit(0)) + F.get(xs, F.lit(1))) / 2, y
+
+
 def ring_centroid(ring: Column) -> tuple[Column, Column]:
     """Area centroid (x, y) of a closed ring."""
     x0, y0 = _pt(ring, F.lit(0))

@@ -103,7 +103,7 @@ def _tile_of(col: F.Column, tile: int) -> F.Column:
     return F.floor(col / tile).cast("int")
 
 
-def cost_distance(costs: DataFrame, max_rounds: int = 500, tile: int = 1024) -> DataFrame:
+def cost_distance(costs: DataFrame, tile: int = 1024) -> DataFrame:
     """scenario, raster_id, row, col, dist: least accumulated cost from cell (0, 0) to every reachable cell.
 
     `costs` has scenario, raster_id, row, col, cost (NULL = impassable) and `s`, the cell size.
@@ -114,7 +114,7 @@ def cost_distance(costs: DataFrame, max_rounds: int = 500, tile: int = 1024) ->
     )
     src = (F.col("row") == 0) & (F.col("col") == 0) & F.col("cost").isNotNull()
     state = materialize(base.withColumn("dist", F.when(src, F.lit(0.0))).withColumn("changed", src))
-    for _ in range(max_rounds):
+    while True:  # distances only fall, so this ends
         moved = state.where(F.col("changed") & F.col("dist").isNotNull())
         offsets = F.array(*[F.struct(F.lit(a).alias("dr"), F.lit(b).alias("dc")) for a in (-1, 0, 1) for b in (-1, 0, 1)
                             if (a, b) != (0, 0)])
@@ -136,7 +136,6 @@ def cost_distance(costs: DataFrame, max_rounds: int = 500, tile: int = 1024) ->
         relaxed = work.groupBy(*KEY, "tr", "tc").applyInPandas(_tile_dijkstra, _STATE_SCHEMA)
         untouched = state.join(active, [*KEY, "tr", "tc"], "left_anti").withColumn("changed", F.lit(False))
         state = materialize(untouched.unionByName(relaxed))
-    raise RuntimeError(f"cost distance did not converge within {max_rounds} rounds")
 
 
 def cost_backlinks(dist: DataFrame, costs: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
@@ -225,7 +224,7 @@ def _follow_in_tile(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["scenario", "raster_id", "step", "row", "col", "done", "exit"])
 
 
-def follow_paths(backlinks: DataFrame, dist: DataFrame, tile: int = 1024, max_rounds: int = 100000) -> DataFrame:
+def follow_paths(backlinks: DataFrame, dist: DataFrame, tile: int = 1024) -> DataFrame:
     """Least-cost path from each surface's far corner back to the source, following back-links tile by tile.
 
     Each round loads only the tiles that hold the current path ends, so the
@@ -239,9 +238,7 @@ def follow_paths(backlinks: DataFrame, dist: DataFrame, tile: int = 1024, max_ro
         *KEY, F.col("d.row").alias("row"), F.col("d.col").alias("col"), F.lit(0).cast("bigint").alias("step"))
     frontier = materialize(dest.join(links.select(*KEY, "row", "col"), [*KEY, "row", "col"], "left_semi"))
     parts = []
-    for _ in range(max_rounds):
-        if frontier.isEmpty():
-            break
+    while not frontier.isEmpty():
         f = frontier.select(*KEY, _tile_of(F.col("row"), tile).alias("tr"), _tile_of(F.col("col"), tile).alias("tc"),
                             "row", "col", "step")
         sub = links.join(f.select(*KEY, "tr", "tc").distinct(), [*KEY, "tr", "tc"], "left_semi")
@@ -253,8 +250,6 @@ def follow_paths(backlinks: DataFrame, dist: DataFrame, tile: int = 1024, max_ro
         parts.append(walked.where(~F.col("exit")).select(*KEY, "step", "row", "col"))
         ends = walked.where(F.col("exit")).select(*KEY, "row", "col", "step")
         frontier = materialize(ends.join(links.select(*KEY, "row", "col"), [*KEY, "row", "col"], "left_semi"))
-    else:
-        raise RuntimeError(f"path following did not finish within {max_rounds} rounds")
     if not parts:
         return dist.select(*KEY, F.lit(0).alias("step"), "row", "col", "dist").where(F.lit(False))
     path = parts[0]

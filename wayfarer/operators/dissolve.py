@@ -38,11 +38,11 @@ def shared_boundary_pairs(polys: DataFrame, key: str, cell: float = 500.0) -> Da
     return j.where(col & (ov > 0)).select("a", "b").distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(pid, component) with component = the least pid of its connected part."""
     labels = materialize(nodes.select("pid", F.col("pid").alias("label")))
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    for _ in range(max_rounds):
+    while True:
         nb = both.join(labels.withColumnRenamed("pid", "b"), "b").groupBy(F.col("a").alias("pid")).agg(
             F.min("label").alias("nl"))
         step = labels.join(nb, "pid", "left").select("pid", F.least("label", F.coalesce("nl", "label")).alias("label"))
@@ -53,15 +53,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = jumped
         if changed.isEmpty():
             return labels.select("pid", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")
 
 
 def dissolve_polygons(polys: DataFrame, key: str, sum_cols: tuple[str, ...] = (), single_part: bool = True
                       ) -> DataFrame:
     """Per key (and connected part): pieces, summed area and summed attributes.
 
-    `polys` has pid, key, ring and the `sum_cols`.
+    `polys` has pid, key (text), ring and the `sum_cols`.  Pieces without a key form a group of their own.
     """
+    polys = polys.withColumn(key, F.coalesce(F.concat(F.lit("="), F.col(key)), F.lit("")))  # null keys would not join
     p = polys.withColumn("area_m2", F.abs(ring_area(F.col("ring"))))
     if single_part:
         comp = connected_components(p.select("pid"), shared_boundary_pairs(p, key))
@@ -71,4 +71,4 @@ def dissolve_polygons(polys: DataFrame, key: str, sum_cols: tuple[str, ...] = ()
         group = [key]
     aggs = [F.count(F.lit(1)).alias("n_pieces"), F.sum("area_m2").alias("area_m2")]
     aggs += [F.sum(c).alias(f"sum_{c}") for c in sum_cols]
-    return p.groupBy(*group).agg(*aggs)
+    return p.groupBy(*group).agg(*aggs).withColumn(key, F.when(F.col(key) != "", F.expr(f"substring(`{key}`, 2)")))

@@ -92,8 +92,9 @@ def neighbour_cells(px: Column, py: Column, size: float, reach: int = 1) -> Colu
     """The (2*reach+1)^2 grid cells around a point's cell."""
     cx = F.floor(px / size)
     cy = F.floor(py / size)
-    offs = list(range(-reach, reach + 1))
-    return F.array(*[F.struct((cx + i).alias("cx"), (cy + j).alias("cy")) for i in offs for j in offs])
+    return F.flatten(F.transform(
+        F.sequence(cx - reach, cx + reach),
+        lambda i: F.transform(F.sequence(cy - reach, cy + reach), lambda j: F.struct(i.alias("cx"), j.alias("cy")))))
 
 
 def segment_cells(segments: DataFrame, size: float) -> DataFrame:

@@ -16,7 +16,7 @@ from wayfarer.functions.geometry import (
     point_in_ring_closed,
     point_in_ring_strict,
     ring_bbox,
-    ring_centroid,
+    ring_inner_point,
     segments_intersect,
 )
 from wayfarer.operators.lines import _cells_of_box, neighbour_cells
@@ -56,8 +56,8 @@ def zone_adjacency(zones: DataFrame, cell: float = 500.0) -> DataFrame:
 
     `zones` has zone_id and ring.  Boundaries meet when any two edges share a
     point (a shared corner suffices).  Interiors overlap when two edges cross
-    properly, or a probe point of one zone (a vertex, an edge midpoint or its
-    centroid) lies strictly inside the other.
+    properly, or a probe point of one zone (a vertex, an edge midpoint or a point
+    inside it) lies strictly inside the other.
     """
     edges = _edge_cells(ring_edges(zones, "zone_id"), cell)
     a = edges.select(*[F.col(c).alias(f"{c}_a") for c in ["zone_id", "ax", "ay", "bx", "by"]], "cx", "cy")
@@ -70,7 +70,7 @@ def zone_adjacency(zones: DataFrame, cell: float = 500.0) -> DataFrame:
     pairs = j.groupBy(F.col("zone_id_a").alias("zone_a"), F.col("zone_id_b").alias("zone_b")).agg(
         F.max(touch.cast("int")).alias("touch"), F.max(proper.cast("int")).alias("cross")
     ).where(F.col("touch") == 1)
-    cx, cy = ring_centroid(F.col("ring"))
+    cx, cy = ring_inner_point(F.col("ring"))
     probes = zones.select(
         "zone_id",
         F.explode(

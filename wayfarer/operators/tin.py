@@ -142,7 +142,7 @@ def _replicate(points: DataFrame, tile: float, halo: float) -> DataFrame:
         "raster_id", F.col("t.tx").alias("tx"), F.col("t.ty").alias("ty"), "pid", "x", "y", "z")
 
 
-def build_tin(points: DataFrame, tile: float = 2000.0, halo: float = 600.0, max_levels: int = 6) -> DataFrame:
+def build_tin(points: DataFrame, tile: float = 2000.0, halo: float = 600.0) -> DataFrame:
     """Triangles (a, b, c point ids with coordinates and z) of the Delaunay triangulation of each
     raster's points (raster_id, pid, x, y, z)."""
     ext = points.agg(F.min("x"), F.min("y"), F.max("x"), F.max("y")).first()
@@ -150,18 +150,20 @@ def build_tin(points: DataFrame, tile: float = 2000.0, halo: float = 600.0, max_
         return points.sparkSession.createDataFrame([], TRI_SCHEMA)
     extent = (float(ext[0]), float(ext[1]), float(ext[2]), float(ext[3]))
     span = max(extent[2] - extent[0], extent[3] - extent[1])
+    box = points.groupBy("raster_id").agg(*(f(c).alias(f"{n}{c}") for c in ("x", "y") for n, f in (("lo_", F.min), ("hi_", F.max))))
+    across = lambda c: F.explode(F.sequence(F.floor(F.col(f"lo_{c}") / tile), F.floor(F.col(f"hi_{c}") / tile))).alias(f"t{c}")
+    todo_tiles = materialize(box.select("*", across("x")).select("raster_id", "tx", across("y")))
     done = None
-    todo_tiles = None
     h = halo
-    for level in range(max_levels):
-        rep = _replicate(points, tile, h)
-        if todo_tiles is not None:
-            rep = rep.join(todo_tiles, ["raster_id", "tx", "ty"], "left_semi")
-        last = level == max_levels - 1 or h >= span
+    while True:
+        rep = _replicate(points, tile, h).join(todo_tiles, ["raster_id", "tx", "ty"], "left_semi")
+        last = h >= span  # every tile now sees all points
         tris = rep.groupBy("raster_id", "tx", "ty").applyInPandas(_triangulate(tile, h, extent), TRI_SCHEMA)
         tris = materialize(tris)
-        uncertain = tris.where(~F.col("certain")).select("raster_id", "tx", "ty").distinct()
-        settled = tris.join(uncertain, ["raster_id", "tx", "ty"], "left_anti") if not last else tris
+        # A tile without triangles may lie in a gap that wider ones span, so it isn't settled either.
+        sure = tris.groupBy("raster_id", "tx", "ty").agg(F.min("certain").alias("sure")).where("sure").drop("sure")
+        uncertain = todo_tiles.join(sure, ["raster_id", "tx", "ty"], "left_anti")
+        settled = tris.join(sure, ["raster_id", "tx", "ty"], "left_semi") if not last else tris
         done = settled if done is None else done.unionByName(settled)
         if last or uncertain.isEmpty():
             break

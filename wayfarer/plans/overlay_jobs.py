@@ -61,10 +61,10 @@ def overlay_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dissolve_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land-use polygons merged by label, one row per connected part, with summed area."""
+    """Land-use polygons merged by label, one row per connected part, with summed area; unlabelled ones too."""
     lu = polygons(_features(spark, data_dir), "land_use").select(
         F.col("feature_id").alias("pid"), F.col("props")["DESC2020"].alias("desc2020"), "ring")
-    return dissolve.dissolve_polygons(lu.where(F.col("desc2020").isNotNull()), "desc2020")
+    return dissolve.dissolve_polygons(lu, "desc2020")
 
 
 def write_trail_scorecard(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

@@ -7,10 +7,13 @@ the tests.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.operators import raster as ops
+from wayfarer.session import materialize
 from wayfarer.sources.tables import read_table
 
 # Rectangle (EPSG:26915 metres) kept by the clip job.
@@ -169,21 +172,32 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def load_raster_cells(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Writes the cell table partitioned by raster, skipping rasters already loaded; returns the skipped tiles.
+    """Stores the cells of rasters that are new or have new tiles; returns the tiles skipped as bad.
 
-    A manifest of loaded tiles sits beside the cells; on a rerun, tiles of
-    rasters already in it are left out, and tiles rejected as bad are reported.
+    Each run is a load of its own, and a raster's latest load holds all its tiles.
+    The list of loaded tiles is written last, so a load that broke off never counts
+    and the next run repeats it.  Read the cells with `loaded_raster_cells`.
     """
-    tiles = _tiles(spark, data_dir)
-    manifest = f"{out_dir}/loaded_tiles"
-    if _path_exists(spark, manifest):
-        done = spark.read.parquet(manifest).select("raster_id").distinct()
-        tiles = tiles.join(done, "raster_id", "left_anti")
-    skipped = ops.skipped_tiles(tiles)
-    skipped.write.mode("append").parquet(f"{out_dir}/skipped_tiles")
-    ops.raster_cells(tiles).write.mode("append").partitionBy("raster_id").parquet(f"{out_dir}/cells")
-    tiles.select(*ops.TILE_KEY).distinct().write.mode("append").parquet(manifest)
-    return spark.read.parquet(f"{out_dir}/skipped_tiles")
+    tiles, listed = _tiles(spark, data_dir), f"{out_dir}/loaded_tiles"
+    new = tiles.select(*ops.TILE_KEY).distinct()
+    if _path_exists(spark, listed):
+        new = new.join(spark.read.parquet(listed), ops.TILE_KEY, "left_anti")
+    tiles = tiles.join(materialize(new.select("raster_id").distinct()), "raster_id", "left_semi")
+    load = F.lit(time.time_ns()).alias("load")
+    ops.skipped_tiles(tiles).select("*", load).write.mode("append").parquet(f"{out_dir}/skipped_tiles")
+    ops.raster_cells(tiles).select("*", load).write.mode("append").partitionBy("load", "raster_id").parquet(f"{out_dir}/cells")
+    tiles.select(*ops.TILE_KEY, load).distinct().write.mode("append").parquet(listed)
+    return _latest(spark, out_dir, "skipped_tiles")
+
+
+def _latest(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    loads = spark.read.parquet(f"{out_dir}/loaded_tiles").groupBy("raster_id").agg(F.max("load").alias("load"))
+    return spark.read.parquet(f"{out_dir}/{table}").join(loads, ["raster_id", "load"], "left_semi").drop("load")
+
+
+def loaded_raster_cells(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The cells that `load_raster_cells` has stored, each raster as last loaded."""
+    return _latest(spark, out_dir, "cells")
 
 
 def _geojson_points(points: DataFrame, per_file: int = 5000) -> DataFrame:

@@ -1,14 +1,14 @@
 """GTFS feeds as headered CSV text files, one folder per feed.
 
-Each file is read with its declared schema (ids stay text) and tagged with
-the feed it came from, so many feeds load into one table per file name.
+Columns are found by their names in each file's header, in any order, and get
+their declared types (ids stay text).  Rows are tagged with the feed they came
+from, so many feeds load into one table per file name.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wayfarer.sources.tables import SCHEMAS
 
@@ -17,15 +17,10 @@ GTFS_FILES = {"stops": "stops", "trips": "trips", "stop_times": "stop_times", "s
               "calendar": "service_calendar"}
 
 
-def _text_schema(name: str) -> T.StructType:
-    """The declared schema with every column read as text first (cast afterwards with try_cast)."""
-    return T.StructType([T.StructField(f.name, T.StringType(), True) for f in SCHEMAS[name].fields])
-
-
 def read_gtfs_tables(spark: SparkSession, feeds: dict[str, str]) -> dict[str, DataFrame]:
     """{table: DataFrame} for feeds {feed_id: folder}; each row keeps its feed_id.
 
-    Values that do not parse as the declared type become NULL (try_cast).  Spaces inside values are
+    Values that do not parse as the declared type become NULL, as do columns that a feed leaves out.  Spaces inside values are
     kept as written, since ids and names are compared exactly.
     """
     out: dict[str, DataFrame] = {}
@@ -33,10 +28,11 @@ def read_gtfs_tables(spark: SparkSession, feeds: dict[str, str]) -> dict[str, Da
         frames = []
         for feed_id, folder in feeds.items():
             raw = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
-                   .option("ignoreTrailingWhiteSpace", False).schema(_text_schema(table))
+                   .option("ignoreTrailingWhiteSpace", False)
                    .csv(f"{folder.rstrip('/')}/{file_name}.txt"))
+            named = {c.strip("\ufeff \t").lower(): F.col(f"`{c}`") for c in raw.columns}
             typed = raw.select(
-                *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields],
+                *[named.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields],
                 F.lit(feed_id).alias("feed_id"),
             )
             frames.append(typed)

@@ -23,6 +23,8 @@ def decode_las(blob: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     offset = struct.unpack_from("<I", blob, 96)[0]
     rec_len = struct.unpack_from("<H", blob, 105)[0]
     count = struct.unpack_from("<I", blob, 107)[0]
+    if blob[25] >= 4:  # from version 1.4 on the count that always holds has 64 bits
+        count = struct.unpack_from("<Q", blob, 247)[0]
     sx, sy, sz = struct.unpack_from("<3d", blob, 131)
     ox, oy, oz = struct.unpack_from("<3d", blob, 155)
     raw = np.frombuffer(blob, dtype=np.uint8, count=count * rec_len, offset=offset).reshape(count, rec_len)

@@ -8,11 +8,19 @@ parallel and no file depends on another.  Quoted newlines are not supported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HEADER_RECORD = 3
 SKIPPED_RECORDS = (0, 1, 2, 4)
+# A comma with an even number of quotes after it stands outside quotes.
+COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def _values(line: str) -> Column:
+    """The values of one record, without the quotes around them."""
+    bare = lambda v: F.regexp_replace(F.regexp_replace(v, r'^\s*"([\s\S]*)"\s*$', "$1"), '""', '"')
+    return F.transform(F.split(line, COMMA, -1), bare)
 
 
 def read_station_csv(spark: SparkSession, path: str, header_record: int = HEADER_RECORD,
@@ -21,12 +29,11 @@ def read_station_csv(spark: SparkSession, path: str, header_record: int = HEADER
     files = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("source"), "value")
     records = files.select("source", F.posexplode(F.split(F.regexp_replace("value", "\r\n", "\n"), "\n")).alias("rec", "line"))
     header = records.where(F.col("rec") == header_record).select(
-        "source", F.transform(F.split("line", ","), lambda c: F.trim(c)).alias("names"))
+        "source", F.transform(_values("line"), lambda c: F.trim(c)).alias("names"))
     data = records.where(~F.col("rec").isin(*skipped) & (F.col("rec") != header_record) & (F.trim("line") != ""))
     joined = data.join(header, "source")
-    values = F.split("line", ",")
-    fields = F.map_from_arrays(F.col("names"), F.slice(values, 1, F.size("names")))
-    return joined.select("source", "rec", fields.alias("fields"))
+    fields = F.map_from_arrays("names", F.transform("names", lambda _, i: F.get("values", i)))  # short records lack the last values
+    return joined.withColumn("values", _values("line")).select("source", "rec", fields.alias("fields"))
 
 
 def station_observations(records: DataFrame) -> DataFrame:
