@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; one longer text is still handled whole.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return end a word.
 SPACE = np.zeros(256, bool)

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from wayfarer.llm.textarrays import Texts, prefix_sums, span_hashes
 
-#: Words that a worker remembers before it starts anew; about 150 MB.
+#: Words that a worker remembers before it starts anew; about 30 MB.
 REMEMBERED = 1 << 20
 _BREAK = np.zeros(256, bool)
 _BREAK[[0x20, 0x0A]] = True
@@ -52,9 +52,9 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[int, int] = {}
+        self.keys, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # hashes of words, ascending
         self.flat, self.used = np.zeros(1 << 16, self.dtype), 1  # entry 0 is the end id, 0
-        self.first, self.count = np.zeros(1 << 16, np.int64), np.ones(1 << 16, np.int64)
+        self.first, self.count = np.zeros(1 << 16, np.int32), np.ones(1 << 16, np.int32)
 
     def _ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of some words one after another, and how many each has.
@@ -69,18 +69,20 @@ class WordEncoder:
         each = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         return np.array([i for word in each for i in word], self.dtype), np.fromiter(map(len, each), np.int64, len(each))
 
-    def _learn(self, keys: list[int], words: list[str]) -> None:
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
         parts = [self._ids(words[i : i + 64]) for i in range(0, len(words), 64)]
         new, count = (np.concatenate(x) for x in zip(*parts))
         while self.used + len(new) > len(self.flat):
             self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-        at = len(self.number) + 1
+        at = len(self.keys) + 1
         while at + len(keys) > len(self.first):
             self.first, self.count = (np.concatenate([a, np.zeros_like(a)]) for a in (self.first, self.count))
         self.flat[self.used : self.used + len(new)] = new
         self.first[at : at + len(keys)] = self.used + np.cumsum(count) - count
         self.count[at : at + len(keys)] = count
-        self.number.update(zip(keys, range(at, at + len(keys))))
+        keys = np.concatenate([self.keys, keys])
+        order = np.argsort(keys, kind="stable")  # merges two ascending runs
+        self.keys, self.number = keys[order], np.concatenate([self.number, np.arange(at, at + len(keys) - len(self.keys), dtype=np.int32)])[order]
         self.used += len(new)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -89,18 +91,16 @@ class WordEncoder:
         begin = self._word_starts(texts)
         end = np.append(begin[1:], len(data))
         keys, sample, which = np.unique(span_hashes(prefix_sums(data), begin, end), return_index=True, return_inverse=True)
-        if len(self.number) + len(keys) > REMEMBERED:
+        if len(self.keys) + len(keys) > REMEMBERED:
             self._forget()
-        known = [self.number.get(k) for k in keys.tolist()]
-        new = [i for i, n in enumerate(known) if n is None]
-        if new:
+        new = np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
+        if len(new):
             raw, at = data.tobytes(), sample[new]
-            self._learn(keys[new].tolist(), [raw[a:b].decode("utf-8", "replace") for a, b in zip(begin[at].tolist(), end[at].tolist())])
-            known = [self.number[k] for k in keys.tolist()]
-        words = np.array(known, np.int64)[which]
+            self._learn(keys[new], [raw[a:b].decode("utf-8", "replace") for a, b in zip(begin[at].tolist(), end[at].tolist())])
+        words = self.number[np.searchsorted(self.keys, keys)][which]
         firsts = np.searchsorted(begin, texts.starts)
         words = np.insert(words, firsts[1:], 0)
-        count = self.count[words]
+        count = self.count[words].astype(np.int64)
         ends = np.cumsum(count)
         ids = self.flat[np.repeat(self.first[words] - (ends - count), count) + np.arange(ends[-1] if len(ends) else 0)]
         return ids, np.append(0, ends[firsts[1:] + np.arange(len(texts))])
