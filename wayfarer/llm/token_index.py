@@ -46,7 +46,7 @@ class WaveletMatrix:
         for k in range(8 * ids.itemsize - 1, -1, -1):
             one = (ids & ids.dtype.type(1 << k)) != 0
             planes.append(np.packbits(one).tobytes())
-            ids = np.concatenate([ids[~one], ids[one]])
+            ids = np.concatenate([ids.take(np.flatnonzero(~one)), ids.take(np.flatnonzero(one))])  # faster than by a mask
         return planes
 
     def _ones(self, plane: int, at: int) -> int:
@@ -103,8 +103,8 @@ class WaveletMatrix:
         for k, (bits, zeros) in enumerate(zip(self.bits[::-1], self.zeros[::-1])):
             one = np.unpackbits(bits, count=self.n).view(bool)
             up = np.empty_like(ids)
-            up[~one] = ids[:zeros]
-            up[one] = ids[zeros:] | kind(1 << k)
+            up[np.flatnonzero(~one)] = ids[:zeros]
+            up[np.flatnonzero(one)] = ids[zeros:] | kind(1 << k)
             ids = up
         return ids
 
