@@ -1,5 +1,6 @@
 """Copies, lines, long strings and benchmark items against plain comparisons of everything with everything."""
 
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -22,14 +23,20 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
 
-def test_near_copies_are_those_of_a_full_comparison(docs, no_docs, texts):
-    sets = {i: shingles(t) for i, t in texts.items()}
+def groups_of(sets):
+    """The smallest id that each set reaches, by comparing all with all."""
     group = {i: i for i in sets}
     for i in sorted(sets):
         for j in sorted(sets):
             if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
+    return group
+
+
+def test_near_copies_are_those_of_a_full_comparison(docs, no_docs, texts):
+    sets = {i: shingles(t) for i, t in texts.items()}
+    group = groups_of(sets)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(docs).collect()}
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
     kept = one_of_each(docs)
@@ -37,6 +44,19 @@ def test_near_copies_are_those_of_a_full_comparison(docs, no_docs, texts):
     assert near_copies(no_docs).count() == 0
 
 
+def test_no_link_is_lost_in_large_families_around_the_limit(spark):
+    draw, made = random.Random(1), []
+    notice = [f"notice{k}" for k in range(60)]  # a passage that half of the families share
+    for family, (n, changed) in enumerate([(30, 0.03), (80, 0.03), (200, 0.025), (200, 0.03), (600, 0.025), (600, 0.03)]):
+        for _ in range(50):
+            own = [f"f{family}w{k}" if draw.random() > changed else f"x{draw.random()}" for k in range(n)]
+            made.append(" ".join((notice if family % 2 else []) + own))
+    draw.shuffle(made)
+    got = {r.id: r.component_id for r in near_copies(spark.createDataFrame(list(enumerate(made)), "id long, text string"), "id").collect()}
+    want = groups_of({i: shingles(t) for i, t in enumerate(made)})
+    assert got == want and 6 < len(set(want.values())) < 290
+
+
 def test_sketches_never_differ_in_more_bits_than_the_sets_in_members():
     import numpy as np
 

@@ -12,7 +12,9 @@ when sketches are compared.
 A pair that meets is dropped if the bits already prove it too different; only the
 rest is compared exactly, on whole texts.  Documents with equal sets are joined
 first and go on as one.  Where many documents meet, each is compared with the
-smallest id there and with some neighbours instead of with all.
+smallest id there and with some neighbours.  Those that this leaves apart meet once
+more, on their rarest shingles: similar sets always share one among the rarest
+quarter, while passages that many documents have bring nobody together there.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from wayfarer.llm.components import connected_components
 from wayfarer.llm.shingles import shingles_of
 from wayfarer.llm.storage import read_documents, stored
-from wayfarer.llm.textarrays import distinct_per_text, in_pieces, mix, sums_between, text_numbers, texts_of
+from wayfarer.llm.textarrays import distinct_per_text, in_pieces, list_column, mix, sums_between, text_numbers, texts_of
 
 #: Percentage of the union that two sets must share.
 SIMILAR = 75
@@ -37,6 +39,8 @@ SMALL = 32
 SEGMENTS = 40
 #: Documents on one segment up to which all of them are compared with one another.
 CROWD = 12
+#: Counters by which common shingles are told from rare ones, and how far above the average counter a common one is.
+COUNTERS, COMMON = 1 << 20, 8
 
 
 def _segment_keys(hashes: np.ndarray, text: np.ndarray, level: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,6 +132,51 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     return close.join(text("a"), "a").join(text("b"), "b").mapInArrow(same, f"a {kind}, b {kind}")
 
 
+def rarest(hashes: np.ndarray, firsts: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of each set, and their set's number, of which two similar sets share one at least.
+
+    Whatever order all sets are sorted in, they share one among the first quarter;
+    here those on `common` counters come last.
+    """
+    size, text = np.diff(firsts), text_numbers(firsts)
+    often = np.isin(hashes % np.uint64(COUNTERS), common)
+    order = np.lexsort((hashes, often, text))
+    rank = np.arange(len(hashes)) - firsts[:-1][text]
+    needed = size - (SIMILAR * size + 99) // 100 + 1
+    return hashes[order][rank < needed[text]], text[rank < needed[text]]
+
+
+def _rare_keys(texts: DataFrame) -> DataFrame:
+    """The rarest shingles (key) of each document (id)."""
+    kind = dict(texts.dtypes)["id"]
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, some in in_pieces(batches, "text"):
+            yield pa.RecordBatch.from_arrays([batch.column("id"), list_column(*distinct_per_text(*shingles_of(some)))], names=["id", "shingles"])
+
+    held = stored(texts.mapInArrow(hashed, f"id {kind}, shingles array<long>"), "shingles")
+    total = held.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    counters = held.select(F.explode("shingles").alias("s")).groupBy(F.expr(f"s & {COUNTERS - 1}").alias("counter")).count()
+    found = counters.where(F.col("count") > COMMON * (total / COUNTERS + CROWD)).select("counter").collect()  # under COUNTERS / COMMON rows
+    common = np.array([r.counter for r in found], np.uint64)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("shingles")
+            firsts = np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))).astype(np.int64)
+            key, text = rarest(lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64), firsts, common)
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(text)), pa.array(key.view(np.int64))], names=["id", "key"])
+
+    return held.mapInArrow(keys, f"id {kind}, key long")
+
+
+def _still_apart(keys: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows of `keys` (key, id) with their `part`, and the `main` part of the key, where documents of several parts meet."""
+    rows = keys.join(found.withColumnRenamed("node", "id"), "id", "left").select(*keys.columns, F.coalesce("component", "id").alias("part"))
+    parts = rows.groupBy("key", "part").count().groupBy("key").agg(F.max_by("part", "count").alias("main"), F.count("*").alias("parts"))
+    return rows.join(parts.where("parts > 1").drop("parts"), "key")
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every row: its id, `n_shingles`, and `component_id`, the smallest id that it reaches through similar documents.
 
@@ -163,7 +212,16 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         next_to = many.select(F.col("id").alias("a"), "part", F.lead("id").over(span).alias("b"), F.lead("part").over(span).alias("q"))
         pairs = pairs.union(next_to.where("part <> q").select(F.least("a", "b"), F.greatest("a", "b")))
     more = _verified(pairs.distinct().join(star, ["a", "b"], "left_anti"), distinct, texts)
-    found = stored(connected_components(links.union(more)), "components")
+    links = stored(links.union(more), "links")
+    found = stored(connected_components(links), "components")
+
+    # What large crowds still leave apart meets on its rarest shingles; nobody is compared within a part.
+    left = _still_apart(met.where(f"n > {CROWD}").select("key", "id"), found).select("id").distinct()
+    rest = stored(_still_apart(_rare_keys(texts.join(left, "id")), found), "rare-meetings")
+    others = rest.where("part <> main").select("key", F.col("id").alias("a"), F.col("part").alias("p"))
+    pairs = others.join(rest.select("key", F.col("id").alias("b"), F.col("part").alias("q")), "key").where("p <> q")
+    last = _verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), distinct, texts)
+    found = stored(connected_components(links.union(last)), "components")
 
     joined = first.join(found, F.col("first") == F.col("node"), "left").select("n_shingles", "set_hash", F.coalesce("component", "first").alias("component_id"))
     rows = sets.select("id", "n_shingles", "set_hash").join(joined, ["n_shingles", "set_hash"], "left")
