@@ -4,9 +4,10 @@ import collections
 import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from wayfarer.llm.page_text import extract_text, shared_lines
+from wayfarer.llm.page_text import extract_text, main_text, read_page, shared_lines
 from wayfarer.llm.quality_classifier import quality_scores
 from wayfarer.llm.quality_rules import document_quality, keep_good
 from wayfarer.llm.statistics import with_statistics
@@ -58,6 +59,20 @@ def test_pages_lose_what_their_neighbours_share(spark):
     assert [got[i] for i in range(4)] == [f"Title {i}\nBody {i}: a < b and & so on" for i in range(4)]
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ('<div class="layout has-sidebar"><article><p>Text</article></div>', "Text"),
+    ('<div class="sidebar"><article><header><h1>Title</h1></header><p>Text</article><p>Menu</div>', "Title\nText"),
+    ('<div id="search"><p>Menu<main><p>Text</main></div>', "Text"),
+    ('<body><form id="page"><p>Menu</p><article><p>Text</article><div class="related-posts"><article>Other</article></div></form>', "Text"),
+    ('<article><p>Text<section id="related-work"><h2 id="comments">Work</h2></section><section id="discussion">End</section></article>', "Text\nWork\nEnd"),
+    ('<article><p>Text<form>Mail</form><div class="comment-list"><article>First</article></div><article class="comment">Second</article></article>', "Text"),
+    ('<div class="sidebar"><article>Other</article></div><article>Text</article>', "Text"),
+    ('<div>Text</div><section class="comments"><article>First</article></section><div class="site-footer">Imprint</div>', "Text"),
+])
+def test_articles_count_whatever_their_wrapper_is_called(html, text):
+    assert main_text(read_page(html), []) == text
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert shared_lines(list("abcxd"), list("zabdcd")) in ({0, 1, 2, 4}, {0, 1, 4})
     assert len(shared_lines(list("abcbdab"), list("bdcaba"))) == 4 and shared_lines([], ["a"]) == set()

@@ -1,7 +1,8 @@
 """Main text of web pages, by their markup and by what neighbouring pages share.
 
 A page's markup settles most of its lines: an article is main text, while menus,
-forms, adverts, comments and the like are not.  Lines that it leaves open, on
+forms, adverts, comments and the like are not.  An article counts even if a form or
+something named like a sidebar is around it.  Lines that markup leaves open, on
 pages that mark no article, are compared with the page of the same host whose URL
 path is nearest.  Lines that both have, in the same order, belong to the site and go.
 """
@@ -23,13 +24,22 @@ from pyspark.sql.pandas.types import to_arrow_type
 from wayfarer.llm.storage import read_documents
 
 #: Elements whose text is never main text.
-FURNITURE = set("head nav aside footer form script style noscript template button select textarea iframe object svg menu dialog".split())
-#: Words in an element's class, id or role that mark it as furniture.
-FURNITURE_WORDS = set(
-    "ad ads adv advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus"
-    " discussion footer header login masthead menu modal nav navbar navigation newsletter notice notification overlay pager pagination popup"
-    " promo promotion recommended related replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe"
-    " teaser toolbar widget complementary contentinfo dialog".split())
+FURNITURE = set("head nav aside footer script style noscript template button select textarea iframe object svg menu dialog".split())
+#: Words in an element's class, id or role that mark adverts, comments and other pages' articles; nothing inside is main text.
+FOREIGN_WORDS = set(
+    "ad ads adv advert adverts advertisement advertising comment comments disqus promo promotion recommended related replies reply respond"
+    " sponsor sponsored teaser".split())
+#: Words that mark other furniture.  Some pages name a wrapper around their article like this.
+FURNITURE_WORDS = FOREIGN_WORDS | set(
+    "alert banner breadcrumb breadcrumbs consent cookie cookies discussion footer header login masthead menu modal nav navbar navigation"
+    " newsletter notice notification overlay pager pagination popup search share sharing sidebar signup skip social subscribe toolbar widget"
+    " complementary contentinfo dialog".split())
+#: Words that may stand beside them in a name: "site-footer" is furniture, while "has-sidebar" and "related-work" are not.
+PLAIN_WORDS = set(
+    "area article articles bar block blog body bottom box button buttons container content desktop div entry form global inner item items left"
+    " link links list main media mobile news outer page panel post posts primary right row secondary section site slot stories top unit user"
+    " wrap wrapper".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements that begin and end a line of text.
 BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
@@ -38,37 +48,58 @@ BLOCKS = set(
 PARTS = (BLOCKS | FURNITURE) - set("hr li option p tr td th dd dt".split())
 VOID = set("hr br img input meta link".split())
 
-ARTICLE, OPEN = "article", "open"
+#: Text in an article; in an article whose wrapper is named like furniture; and outside of both.
+ARTICLE, WRAPPED, OPEN = "article", "wrapped", "open"
+#: Text that is left out, though an article inside counts: in a form, and in furniture by name.
+FORM, FRAME = "form", "frame"
 
 
 @dataclass
 class Page:
-    """Lines of a page that may be main text, each marked as settled (in an article) or open."""
+    """Lines of a page that may be main text, each marked as settled (in an article, wrapped or not) or open."""
 
     path: str
     rest: tuple
     lines: list[tuple[str, str]] = field(default_factory=list)
 
     def finished(self) -> Page:
-        """Where an article is marked, only that counts."""
+        """Where an article is marked outside furniture, only that counts."""
         if any(kind == ARTICLE for kind, _ in self.lines):
             self.lines = [line for line in self.lines if line[0] == ARTICLE]
         return self
 
 
+def furniture_words(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> set[str]:
+    """Words that mark an element as furniture, from names made up of such words and plain ones only.
+
+    Ids of headings, and of sections in an article, are mostly their titles.
+    """
+    found: set[str] = set()
+    for key, value in attrs:
+        if not value or key not in ("class", "id", "role") or (key == "id" and tag in HEADINGS):
+            continue
+        for name in value.lower().split():
+            words = set(re.findall("[a-z]+", name))
+            if key == "id" and tag == "section" and in_article:
+                found |= {name} & FOREIGN_WORDS
+            elif words <= FURNITURE_WORDS | PLAIN_WORDS:
+                found |= words & FURNITURE_WORDS
+    return found - {"header"} if in_article else found
+
+
 class _Reader(HTMLParser):
     """Collects the lines of one page."""
 
     def __init__(self, page: Page):
         super().__init__(convert_charrefs=True)
         self.page, self.text = page, []
-        self.stack: list[tuple[str, str | None]] = [("", OPEN)]  # open parts; None: furniture
+        self.stack: list[tuple[str, str | None]] = [("", OPEN)]  # open parts; None: furniture throughout
 
     def _end_line(self) -> None:
         if self.text:
             line, kind = " ".join("".join(self.text).split()), self.stack[-1][1]
             self.text = []
-            if line and kind:
+            if line and kind in (ARTICLE, WRAPPED, OPEN):
                 self.page.lines.append((kind, line))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -76,17 +107,22 @@ class _Reader(HTMLParser):
             self._end_line()
         elif tag == "br":
             self.text.append(" ")
-        named = [v for k, v in attrs if v and k in ("class", "id", "role")]
+        named = any(v and k in ("class", "id", "role") for k, v in attrs)
         if tag not in PARTS and not (named and tag not in VOID and tag not in BLOCKS):
             return
-        kind = self.stack[-1][1]
-        if tag in FURNITURE or (tag == "header" and kind != ARTICLE) or any(k == "hidden" for k, _ in attrs) \
-                or (tag not in ("html", "body") and FURNITURE_WORDS & set(re.split(r"[^a-z]+", " ".join(named).lower()))):
-            if tag not in BLOCKS:
-                self._end_line()
+        around = kind = self.stack[-1][1]
+        in_article = around in (ARTICLE, WRAPPED)
+        words = furniture_words(tag, attrs, in_article) if named and tag not in ("html", "body") else set()
+        if around is None or tag in FURNITURE or (tag == "header" and not in_article) or any(k == "hidden" for k, _ in attrs) or words & FOREIGN_WORDS:
             kind = None
-        elif tag == "article" and kind:
-            kind = ARTICLE
+        elif words or tag == "form":
+            kind = FRAME if words or around in (FRAME, WRAPPED) else FORM
+        elif tag == "article":
+            kind = WRAPPED if around in (FRAME, WRAPPED) else ARTICLE
+        elif around in (FORM, FRAME) and (tag == "main" or ("role", "main") in attrs):
+            kind = OPEN
+        if kind != around:
+            self._end_line()
         self.stack.append((tag, kind))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -143,12 +179,12 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
 
 
 def main_text(page: Page, neighbours: list[Page]) -> str:
-    """The page's lines without those it shares with the neighbour nearest by path; one line each."""
+    """The page's lines without open ones that it shares with the neighbour nearest by path; one line each."""
     lines = [text for _, text in page.lines]
     if neighbours and any(kind == OPEN for kind, _ in page.lines):
         nearest = max(neighbours, key=lambda other: len(commonprefix([page.path, other.path])))
         shared = shared_lines(lines, [text for _, text in nearest.lines])
-        lines = [text for i, text in enumerate(lines) if i not in shared]
+        lines = [text for i, (kind, text) in enumerate(page.lines) if kind != OPEN or i not in shared]
     return "\n".join(lines)
 
 
