@@ -59,6 +59,15 @@ def test_pages_lose_what_their_neighbours_share(spark):
     assert [got[i] for i in range(4)] == [f"Title {i}\nBody {i}: a < b and & so on" for i in range(4)]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<div>Site name</div><p>Body {0}<p>All rights reserved"
+    urls = ["http://host/a", "http://host/a", "http://host/a?from=mail", "http://host/b", "http://host/b", "http://other/a", "http://other/a"]
+    rows = [(i, url, page.format(url[:13])) for i, url in enumerate(urls)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id int, url string, html string").coalesce(1)).collect()}
+    assert [got[i] for i in range(5)] == ["Body http://host/a"] * 3 + ["Body http://host/b"] * 2
+    assert got[5] == got[6] == "Site name\nBody http://other/\nAll rights reserved"  # nothing to compare with
+
+
 @pytest.mark.parametrize(("html", "text"), [
     ('<div class="layout has-sidebar"><article><p>Text</article></div>', "Text"),
     ('<div class="sidebar"><article><header><h1>Title</h1></header><p>Text</article><p>Menu</div>', "Title\nText"),

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import chain, islice
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -188,15 +189,32 @@ def main_text(page: Page, neighbours: list[Page]) -> str:
     return "\n".join(lines)
 
 
+def with_neighbours(pages: Iterable[Page]) -> Iterator[tuple[Page, list[Page]]]:
+    """Each of the sorted pages with the nearest pages of its host before and after it that have other lines.
+
+    Copies share their lines, so a long run of them takes little memory.
+    """
+    near = lambda a, b: bool(b and a.rest[2] and a.rest[2] == b.rest[2])
+    before, copies = None, []
+    for page in chain(pages, [None]):
+        if copies and page and page.rest[2] == copies[0].rest[2] and page.lines == copies[0].lines:
+            page.lines = copies[0].lines
+        elif copies:
+            for copy in copies:
+                yield copy, [x for x in (before, page) if near(copy, x)]
+            before, copies = copies[-1], []
+        copies.append(page)
+
+
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """For every page its id, url and main `text`, one line for each block.
 
     Character references are decoded and white space in a line becomes one space.
     Pages are sorted by host and path over the whole cluster, so a large host is
-    spread over many tasks; a page is compared with the pages before and after it in
-    its task.  A null page, or one without main text, gives an empty text.  Pages
-    with the same URL but other lines are neighbours like any other; pages without a
-    URL have none.
+    spread over many tasks; a page is compared with the nearest pages before and after
+    it in its task that have other lines, so copies of a page keep their text.  A null
+    page, or one without main text, gives an empty text.  Pages with the same URL but
+    other lines are neighbours like any other; pages without a URL have none.
     """
     url = F.coalesce(F.col(url_col), F.lit(""))
     part = lambda n: F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://([^/?#]*)([^?#]*)", n)
@@ -211,19 +229,9 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                 yield read_page(html, path, (page_id, url, host))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, page, done = None, None, []
-        near = lambda a, b: bool(b and a.rest[2] and a.rest[2] == b.rest[2])
-        pages = read(batches)
-        while True:
-            after = next(pages, None)
-            if page:
-                done.append((*page.rest[:2], main_text(page, [x for x in (before, after) if near(page, x)])))
-            if done and (len(done) == 500 or after is None):
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*done), (id_type, pa.string(), pa.string()))], names=["page_id", "url", "text"])
-                done = []
-            if after is None:
-                return
-            before, page = page, after
+        done = ((*page.rest[:2], main_text(page, neighbours)) for page, neighbours in with_neighbours(read(batches)))
+        while some := list(islice(done, 500)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*some), (id_type, pa.string(), pa.string()))], names=["page_id", "url", "text"])
 
     id_type = to_arrow_type(rows.schema["page_id"].dataType)
     ordered = rows.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
