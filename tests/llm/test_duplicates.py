@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.llm.components import connected_components
 from wayfarer.llm.decontamination import drop_contaminated, find_items
-from wayfarer.llm.line_dedup import drop_repeated_lines
+from wayfarer.llm.line_dedup import SeenTwice, _suspects, drop_repeated_lines
 from wayfarer.llm.near_copies import bits_apart, near_copies, one_of_each, sketch
 from wayfarer.llm.repeats import LENGTH, drop_repeated_strings
 
@@ -89,6 +89,14 @@ def test_lines_stay_with_their_first_document(docs, no_docs, texts):
     assert drop_repeated_lines(no_docs).count() == 0
 
 
+def test_few_single_lines_are_suspected_in_a_large_corpus(spark):
+    import numpy as np
+
+    lines = spark.range(120_000).selectExpr("id", "transform(sequence(id * 100, id * 100 + 99), x -> xxhash64(x)) AS keys")
+    some = np.array([r["keys"] for r in lines.where("id % 100 = 0").collect()]).ravel().view(np.uint64)
+    assert SeenTwice.holds(_suspects(lines), some).mean() < 0.1
+
+
 def test_long_strings_stay_where_they_start_first(docs, no_docs, texts):
     seen, got = set(), {r.doc_id: r for r in drop_repeated_strings(docs).collect()}
     for i, text in sorted(texts.items()):

@@ -1,11 +1,12 @@
 """Drop lines that an earlier document already has.
 
-Two Bloom filters of fixed size tell which lines may stand in several documents:
+Two Bloom filters tell which lines may stand in several documents:
 one marks lines seen once, the other those seen again.  Every task fills its own
 pair; merged, they never miss a repeat.  Only lines that the second filter
 suspects are shuffled, by their hash, to confirm the repeat and to find the first
-document.  On larger corpora the fixed filters suspect more lines than repeat,
-which costs time but never changes the result.
+document.  The filters grow with the number of lines, up to a size that tasks can
+hold; beyond it they suspect more lines than repeat, which costs time but never
+changes the result.
 """
 
 from __future__ import annotations
@@ -34,8 +35,10 @@ from wayfarer.llm.textarrays import (
 
 #: Code points that a line has at least, without white space around it, to count as repeated.
 MIN_CHARS = 10
-#: Bytes of each filter, and of the slices in which tasks hand their filters on.
-FILTER_BYTES, SLICE_BYTES = 1 << 22, 1 << 16
+#: Bits of each filter for a line: about one in twenty lines that occur once is then suspected.
+LINE_BITS = 8
+#: Bytes that each filter has at least and at most, and those of the slices in which tasks hand their filters on.
+LEAST_BYTES, MOST_BYTES, SLICE_BYTES = 1 << 22, 1 << 27, 1 << 16
 
 
 def line_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,22 +57,22 @@ def line_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class SeenTwice:
     """Two Bloom filters: hashes seen once, and hashes seen again."""
 
-    def __init__(self) -> None:
-        self.once, self.twice = np.zeros(FILTER_BYTES, np.uint8), np.zeros(FILTER_BYTES, np.uint8)
+    def __init__(self, size: int) -> None:
+        self.once, self.twice = np.zeros(size, np.uint8), np.zeros(size, np.uint8)
 
     @staticmethod
-    def _places(keys: np.ndarray) -> np.ndarray:
-        return (np.stack([keys, keys >> np.uint64(32)]) % np.uint64(8 * FILTER_BYTES)).astype(np.int64)
+    def _places(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        return (np.stack([keys, keys >> np.uint64(32)]) % np.uint64(8 * len(bits))).astype(np.int64)
 
     @classmethod
     def holds(cls, bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Whether the filter has all bits of each key."""
-        at = cls._places(keys)
+        at = cls._places(bits, keys)
         return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).all(axis=0)
 
     @classmethod
     def _mark(cls, bits: np.ndarray, keys: np.ndarray) -> None:
-        at = cls._places(keys).ravel()
+        at = cls._places(bits, keys).ravel()
         np.bitwise_or.at(bits, at >> 3, np.uint8(1) << (at & 7).astype(np.uint8))
 
     def add(self, keys: np.ndarray) -> None:
@@ -81,12 +84,14 @@ class SeenTwice:
 
 def _suspects(lines: DataFrame) -> np.ndarray:
     """The merged filter of hashes that may stand in two documents or more."""
+    wanted = LINE_BITS * (lines.agg(F.sum(F.size("keys"))).first()[0] or 0) // 8
+    size = -(-min(max(wanted, LEAST_BYTES), MOST_BYTES) // SLICE_BYTES) * SLICE_BYTES
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = SeenTwice()
+        seen = SeenTwice(size)
         for batch in batches:
             seen.add(batch.column("keys").flatten().to_numpy(zero_copy_only=False).view(np.uint64))
-        for at in range(0, FILTER_BYTES, SLICE_BYTES):
+        for at in range(0, size, SLICE_BYTES):
             once, twice = (bits[at : at + SLICE_BYTES] for bits in (seen.once, seen.twice))
             if once.any():
                 yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([once.tobytes()]), pa.array([twice.tobytes()])], names=["at", "once", "twice"])
@@ -105,8 +110,8 @@ def _suspects(lines: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([twice.tobytes()])], names=["at", "twice"])
 
     slices = lines.mapInArrow(fill, "at long, once binary, twice binary")
-    found = np.zeros(FILTER_BYTES, np.uint8)
-    for row in slices.repartition("at").mapInArrow(merge, "at long, twice binary").collect():  # FILTER_BYTES in all
+    found = np.zeros(size, np.uint8)
+    for row in slices.repartition("at").mapInArrow(merge, "at long, twice binary").collect():  # `size` bytes in all
         found[row["at"] : row["at"] + SLICE_BYTES] = np.frombuffer(row["twice"], np.uint8)
     return found
 
