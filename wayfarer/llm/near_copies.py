@@ -14,7 +14,8 @@ rest is compared exactly, on whole texts.  Documents with equal sets are joined
 first and go on as one.  Where many documents meet, each is compared with the
 smallest id there and with some neighbours.  Those that this leaves apart meet once
 more, on their rarest shingles: similar sets always share one among the rarest
-quarter, while passages that many documents have bring nobody together there.
+quarter, while passages that many documents have bring nobody together there.  Two that
+meet are compared only if enough shingles come after that one to make them similar.
 """
 
 from __future__ import annotations
@@ -39,8 +40,6 @@ SMALL = 32
 SEGMENTS = 40
 #: Documents on one segment up to which all of them are compared with one another.
 CROWD = 12
-#: Counters by which common shingles are told from rare ones, and how far above the average counter a common one is.
-COUNTERS, COMMON = 1 << 20, 8
 
 
 def _segment_keys(hashes: np.ndarray, text: np.ndarray, level: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,42 +131,26 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     return close.join(text("a"), "a").join(text("b"), "b").mapInArrow(same, f"a {kind}, b {kind}")
 
 
-def rarest(hashes: np.ndarray, firsts: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles of each set, and their set's number, of which two similar sets share one at least.
+def _rare_keys(texts: DataFrame) -> DataFrame:
+    """The rarest shingles (key) of each document (id, n of its shingles), of which two similar documents share one at least, and how many rarer ones it has.
 
-    Whatever order all sets are sorted in, they share one among the first quarter;
-    here those on `common` counters come last.
+    Whatever order all sets are sorted in, similar ones share a member of the first
+    quarter.  Here the order is by the number of documents that have a shingle, so that
+    those that only one document has come first and bring nobody together.
     """
-    size, text = np.diff(firsts), text_numbers(firsts)
-    often = np.isin(hashes % np.uint64(COUNTERS), common)
-    order = np.lexsort((hashes, often, text))
-    rank = np.arange(len(hashes)) - firsts[:-1][text]
-    needed = size - (SIMILAR * size + 99) // 100 + 1
-    return hashes[order][rank < needed[text]], text[rank < needed[text]]
-
-
-def _rare_keys(texts: DataFrame) -> DataFrame:
-    """The rarest shingles (key) of each document (id)."""
     kind = dict(texts.dtypes)["id"]
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, some in in_pieces(batches, "text"):
             yield pa.RecordBatch.from_arrays([batch.column("id"), list_column(*distinct_per_text(*shingles_of(some)))], names=["id", "shingles"])
 
-    held = stored(texts.mapInArrow(hashed, f"id {kind}, shingles array<long>"), "shingles")
-    total = held.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    counters = held.select(F.explode("shingles").alias("s")).groupBy(F.expr(f"s & {COUNTERS - 1}").alias("counter")).count()
-    found = counters.where(F.col("count") > COMMON * (total / COUNTERS + CROWD)).select("counter").collect()  # under COUNTERS / COMMON rows
-    common = np.array([r.counter for r in found], np.uint64)
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("shingles")
-            firsts = np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))).astype(np.int64)
-            key, text = rarest(lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64), firsts, common)
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(text)), pa.array(key.view(np.int64))], names=["id", "key"])
-
-    return held.mapInArrow(keys, f"id {kind}, key long")
+    held = stored(texts.mapInArrow(hashed, f"id {kind}, shingles array<long>"), "shingles").select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
+    shared = held.groupBy("key").agg(F.count("*").alias("often")).where("often > 1")
+    common = held.join(shared, "key").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("often", "key"))).alias("common"))
+    single = F.expr("n - size(common)")
+    needed = F.expr(f"n - ({SIMILAR} * n + 99) DIV 100 + 1")
+    first = common.select("id", "n", single.alias("single"), F.posexplode(F.slice("common", F.lit(1), F.greatest(F.lit(0), needed - single).cast("int"))).alias("place", "one"))
+    return first.select("id", "n", F.col("one.key").alias("key"), (F.col("single") + F.col("place")).alias("rarer"))
 
 
 def _still_apart(keys: DataFrame, found: DataFrame) -> DataFrame:
@@ -218,8 +201,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     # What large crowds still leave apart meets on its rarest shingles; nobody is compared within a part.
     left = _still_apart(met.where(f"n > {CROWD}").select("key", "id"), found).select("id").distinct()
     rest = stored(_still_apart(_rare_keys(texts.join(left, "id")), found), "rare-meetings")
-    others = rest.where("part <> main").select("key", F.col("id").alias("a"), F.col("part").alias("p"))
-    pairs = others.join(rest.select("key", F.col("id").alias("b"), F.col("part").alias("q")), "key").where("p <> q")
+    side = lambda x: ("key", F.col("id").alias(x), F.col("part").alias(f"part_{x}"), F.col("n").alias(f"n_{x}"), F.expr("n - rarer").alias(f"left_{x}"))
+    pairs = rest.where("part <> main").select(*side("a")).join(rest.select(*side("b")), "key").where("part_a <> part_b")
+    pairs = pairs.where(f"{100 + SIMILAR} * least(left_a, left_b) >= {SIMILAR} * (n_a + n_b)")  # or else too few are left to share from their first common one on
     last = _verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), distinct, texts)
     found = stored(connected_components(links.union(last)), "components")
 
