@@ -109,8 +109,8 @@ def point_on_ring(px: Column, py: Column, ring: Column) -> Column:
     return F.exists(edge_indices(ring), on_edge)
 
 
-def point_in_ring_strict(px: Column, py: Column, ring: Column) -> Column:
-    """Crossing-number test: True when the point is inside (boundary excluded via `point_on_ring`)."""
+def _crosses_odd(px: Column, py: Column, ring: Column) -> Column:
+    """True when a ray from the point crosses the ring an odd number of times."""
 
     def cross(acc, i):
         xi, yi = _pt(ring, i)
@@ -118,21 +118,17 @@ def point_in_ring_strict(px: Column, py: Column, ring: Column) -> Column:
         c = ((yi > py) != (yj > py)) & (px < (xj - xi) * (py - yi) / (yj - yi) + xi)
         return acc != F.coalesce(c, F.lit(False))
 
-    odd = F.aggregate(edge_indices(ring), F.lit(False), cross)
-    return odd & ~point_on_ring(px, py, ring)
+    return F.aggregate(edge_indices(ring), F.lit(False), cross)
 
 
-def point_in_ring_closed(px: Column, py: Column, ring: Column) -> Column:
-    """True when the point is inside the ring or on its boundary."""
+def point_in_ring_strict(px: Column, py: Column, ring: Column) -> Column:
+    """True when the point is inside the ring and not on its boundary."""
+    return _crosses_odd(px, py, ring) & ~point_on_ring(px, py, ring)
 
-    def cross(acc, i):
-        xi, yi = _pt(ring, i)
-        xj, yj = _pt(ring, i + 1)
-        c = ((yi > py) != (yj > py)) & (px < (xj - xi) * (py - yi) / (yj - yi) + xi)
-        return acc != F.coalesce(c, F.lit(False))
 
-    odd = F.aggregate(edge_indices(ring), F.lit(False), cross)
-    return odd | point_on_ring(px, py, ring)
+def point_in_ring_closed(px: Column, py: Column, ring: Column) -> Column:
+    """True when the point is inside the ring or on its boundary."""
+    return _crosses_odd(px, py, ring) | point_on_ring(px, py, ring)
 
 
 def ring_bbox(ring: Column) -> tuple[Column, Column, Column, Column]:
@@ -154,3 +150,8 @@ def circle_ring(x: Column, y: Column, radius: float, segments: int = 64) -> Colu
         ),
     )
     return F.concat(open_ring, F.slice(open_ring, 1, 1))
+
+
+def point_in_polygon(px: Column, py: Column, rings: Column) -> Column:
+    """True when the point is inside a polygon with holes; of its boundary, left and lower sides count as inside."""
+    return F.aggregate(rings, F.lit(False), lambda acc, ring: acc != _crosses_odd(px, py, ring))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.operators import dissolve, overlay, slabs
+from wayfarer.operators import coverage, dissolve, outlines, overlay, slabs
 from wayfarer.operators.spatial import layer, polygons
 from wayfarer.sources.tables import read_table
 
@@ -67,6 +67,26 @@ def dissolve_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return dissolve.dissolve_polygons(lu, "desc2020")
 
 
+def land_use_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjoining land-use polygons of one label merged into districts, each with one outline."""
+    land = layer(_features(spark, data_dir), "land_use").where("geom_kind = 'Polygon'")
+    merged = outlines.merged_districts(land.select(F.col("feature_id").alias("fid"), F.col("props")["DESC2020"].alias("kind"), F.col("coords").alias("rings")))
+    return merged.withColumnRenamed("kind", "desc2020")
+
+
+def overlay_piece_areas(spark: SparkSession, data_dir: str, least_m2: float = 1.0) -> DataFrame:
+    """Area per combination of county, land use, census block and number of catchments around points of interest."""
+    features = _features(spark, data_dir)
+    shapes = {n: layer(features, n).where("geom_kind = 'Polygon'").select(F.col("feature_id").alias("fid"), F.col("coords").alias("rings")) for n in ("county", "land_use", "census_blocks")}
+    catchments = overlay.poi_buffers(layer(features, "pois")).select(F.col("feature_id").alias("fid"), F.array("ring").alias("rings"))
+    areas = coverage.areas_by_holder(shapes, catchments)
+    for name, prop, column in (("county", "CO_NAME", "co_name"), ("land_use", "DESC2020", "desc2020")):
+        names = layer(features, name).select(F.col("feature_id").alias(name), F.col("props")[prop].alias(column))
+        areas = areas.join(names, name, "left")
+    total = areas.groupBy("co_name", "desc2020", F.col("census_blocks").alias("block_id"), F.col("n_covering").alias("n_pois")).agg(F.sum("area_m2").alias("area_m2"))
+    return total.where(F.col("area_m2") >= least_m2)
+
+
 def write_trail_scorecard(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Writes the scored trail table; returns it re-read."""
     trail_scorecard(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/trail_scorecard")
