@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.operators import raster as ops
+from wayfarer.operators import triangles
 from wayfarer.session import materialize
 from wayfarer.sources.tables import read_table
 
@@ -462,15 +463,13 @@ FROM dense d LEFT JOIN obs o USING (variable, x, y, slice)
 """
 
 
-def tin_surface(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delaunay surface over the thinned point cloud, interpolated linearly at every elevation cell centre."""
-    from wayfarer.operators import tin
+def tin_surface_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elevation of every cell within the hull of the thinned point cloud, on its triangulated surface."""
+    cells = _cells(spark, data_dir).where(F.col("band") == "elevation")
+    points = ops.thin_cells(cells).select("raster_id", "row", "col", "z")
+    return triangles.surface_at_cells(points, cells.select("raster_id", "row", "col", "x", "y"))
 
-    cells = _cells(spark, data_dir, keep_frame=True).where(F.col("band") == "elevation")
-    pts = ops.thin_cells(cells).select(
-        "raster_id", (F.col("row").cast("long") * 1000003 + F.col("col")).alias("pid"), "x", "y", "z")
-    tris = tin.build_tin(pts)
-    grid = cells.groupBy("raster_id").agg(
-        F.first("x0").alias("x0"), F.first("y0").alias("y0"), F.first("s").alias("s"),
-        (F.max("row") + 1).alias("n_rows"), (F.max("col") + 1).alias("n_cols"))
-    return tin.tin_to_cells(tris, grid)
+
+def tin_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same surface as a plain raster: one value a cell."""
+    return tin_surface_cells(spark, data_dir).select("raster_id", "row", "col", F.col("elevation").alias("value"))
