@@ -65,7 +65,7 @@ def test_written_tables_equal_queries(spark, sf01):
     assert _rows(csv) == _rows(transit.edited_timetable_export(spark, sf01))
     tables = transit.write_gtfs_feed(spark, sf01, out)
     assert _rows(tables["stop_events"]) == _rows(transit.load_gtfs_feed(spark, sf01))
-    assert _rows(overlay_jobs.write_trail_scorecard(spark, sf01, out)) == _rows(overlay_jobs.trail_scorecard(spark, sf01))
+    assert _rows(overlay_jobs.trail_scorecard(spark, sf01, out)) == _rows(overlay_jobs.trail_scorecard(spark, sf01))
 
 
 def test_delay_layer_publication(spark, sf01):

@@ -165,7 +165,7 @@ def test_dissolve_matches_brute_force_components(spark, sf01):
         n, s = want.get(k, (0, 0.0))
         want[k] = (n + 1, s + area(ring))
     df = spark.createDataFrame([(p[0], p[1], [{"x": x, "y": y} for x, y in p[2]]) for p in pieces],
-                               "pid bigint, desc2020 string, ring array<struct<x:double,y:double>>")
+                               "pid bigint, desc2020 string, ring array<struct<x:double,y:double>>").withColumn("rings", F.array("ring"))
     got = {(r.desc2020, r.part_id): (r.n_pieces, r.area_m2) for r in dissolve_polygons(df, "desc2020").collect()}
     assert got.keys() == want.keys()
     assert all(got[k][0] == want[k][0] and math.isclose(got[k][1], want[k][1], rel_tol=1e-9) for k in want)
@@ -208,3 +208,24 @@ def test_overlay_union_conserves_area(spark, sf01):
         (F.col("county_id").isNotNull().cast("int") + F.col("land_use_id").isNotNull().cast("int")
          + F.col("census_blocks_id").isNotNull().cast("int") + F.col("poi_count")).alias("k"), "n_covering")
     assert covered_by.where("k < 1").count() == 0
+
+
+def test_sections_follow_the_score_along_each_trail(spark, sf01):
+    layers = _layers(spark, sf01)
+    card = {r.feature_id: r for r in overlay_jobs.trail_scorecard(spark, sf01).collect()}
+    sections = {}
+    for r in overlay_jobs.trail_score_sections(spark, sf01).orderBy("feature_id", "section").collect():
+        sections.setdefault(r.feature_id, []).append(r)
+    assert set(sections) == set(card)
+    for fid, rows in sections.items():
+        assert [r.section for r in rows] == list(range(1, len(rows) + 1))
+        assert math.isclose(sum(r.length_m for r in rows), card[fid].covered_length_m, abs_tol=0.1)
+        if card[fid].weighted_score is not None:
+            assert math.isclose(sum(r.length_m * r.final_score for r in rows) / sum(r.length_m for r in rows), card[fid].weighted_score, rel_tol=1e-4)
+        for a, b in zip(rows, rows[1:]):
+            assert b.from_m >= a.to_m - 1e-6 and (a.final_score != b.final_score or b.from_m > a.to_m + 0.009)
+        for r in rows:
+            walked = [math.dist(p, q) for p, q in zip(r.path, r.path[1:])]
+            assert math.isclose(sum(walked), r.length_m, abs_tol=1e-6) and all(walked)
+            (x0, y0), (x1, y1) = max(zip(r.path, r.path[1:]), key=lambda e: math.dist(*e))
+            assert _score(layers, ((2 * x0 + x1) / 3, (2 * y0 + y1) / 3))[0] == r.final_score

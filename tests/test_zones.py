@@ -3,7 +3,9 @@
 import os
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from wayfarer.functions.geometry import polygon_area, polygon_centroid
 from wayfarer.operators import spatial, survey
 from wayfarer.plans import spatial_jobs
 
@@ -86,7 +88,7 @@ def test_corner_touch_counts_and_overlap_does_not(spark):
         ("E", _square(0.0, 0.0, 10.0)),     # identical to A
     ]
     df = spark.createDataFrame(rows, "zone_id string, ring array<struct<x:double,y:double>>")
-    got = {(r.zone_a, r.zone_b) for r in spatial.zone_adjacency(df, cell=7.0).collect()}
+    got = {(r.zone_a, r.zone_b) for r in spatial.zone_adjacency(df.selectExpr("zone_id", "array(ring) AS rings"), cell=7.0).collect()}
     assert ("A", "B") in got and ("B", "A") in got
     assert ("B", "C") in got and ("C", "B") in got
     assert ("A", "D") not in got and ("B", "D") not in got
@@ -98,9 +100,23 @@ def test_zone_in_the_bay_of_a_concave_one_touches_it(spark):
     bay = [(0, 0), (30, 0), (30, 10), (10, 10), (10, 20), (30, 20), (30, 30), (0, 30), (0, 0)]
     ring = [Row(x=float(x), y=float(y)) for x, y in bay]
     rows = [("C", ring), ("B", _square(10.0, 10.0, 10.0)), ("I", _square(2.0, 2.0, 5.0))]
-    df = spark.createDataFrame(rows, "zone_id string, ring array<struct<x:double,y:double>>")
+    df = spark.createDataFrame(rows, "zone_id string, ring array<struct<x:double,y:double>>").selectExpr("zone_id", "array(ring) AS rings")
     assert {(r.zone_a, r.zone_b) for r in spatial.zone_adjacency(df).collect()} == {("B", "C"), ("C", "B")}
     trips = spark.createDataFrame([(1, 1), (1, 2)], "o int, d int").selectExpr(
         "CASE o WHEN 1 THEN 'C' END AS o_bg", "CASE d WHEN 1 THEN 'B' ELSE 'I' END AS d_bg")
     got = survey.non_adjacent_trip_counts(trips, df.selectExpr("zone_id AS geoid10"), spatial.zone_adjacency(df)).collect()
     assert {r.geoid10: r.non_adjacent_trip_count for r in got} == {"B": 0, "C": 1, "I": 0}
+
+
+def test_holes_are_no_part_of_a_polygon(spark):
+    rows = [("park", [_square(0.0, 0.0, 10.0), _square(4.0, 4.0, 2.0)]), ("lake", [_square(4.0, 4.0, 2.0)]), ("isle", [_square(4.5, 4.5, 1.0)])]
+    zones = spark.createDataFrame(rows, "zone_id string, rings array<array<struct<x:double,y:double>>>")
+    assert {(r.zone_a, r.zone_b) for r in spatial.zone_adjacency(zones).collect()} == {("park", "lake"), ("lake", "park")}
+    boxed = zones.selectExpr("*", "0D AS bx0", "0D AS by0", "10D AS bx1", "10D AS by1")
+    points = spark.createDataFrame([(1, 5.0, 5.0), (2, 4.0, 5.0), (3, 1.0, 1.0), (4, 11.0, 1.0)], "pid int, px double, py double")
+    held = {(r.pid, r.zone_id) for r in spatial.points_in_polygons(points, boxed, "pid", ["zone_id"]).collect()}
+    assert held == {(1, "lake"), (1, "isle"), (2, "park"), (2, "lake"), (3, "park")}
+    off_centre = spark.createDataFrame([([_square(0.0, 0.0, 10.0), _square(0.0, 0.0, 5.0)],)], "rings array<array<struct<x:double,y:double>>>")
+    x, y = polygon_centroid(F.col("rings"))
+    (area, cx, cy), = off_centre.select(polygon_area(F.col("rings")), x, y).collect()
+    assert area == 75 and abs(cx - (100 * 5 - 25 * 2.5) / 75) < 1e-12 and cx == cy

@@ -57,20 +57,23 @@ def ring_area(ring: Column) -> Column:
     return F.aggregate(edge_indices(ring), F.lit(0.0), term) / 2
 
 
-def ring_inner_point(ring: Column) -> tuple[Column, Column]:
-    """A point strictly inside a simple closed ring, concave ones included.
+def polygon_inner_point(rings: Column) -> tuple[Column, Column]:
+    """A point strictly inside a polygon, concave ones and those with holes included.
 
     It lies on a horizontal line between the two lowest different heights of
     vertices, halfway between the first two edges that the line crosses.
     """
-    heights = F.array_sort(F.array_distinct(F.transform(ring, lambda p: p["y"])))
+    heights = F.array_sort(F.array_distinct(F.transform(F.flatten(rings), lambda p: p["y"])))
     y = (F.get(heights, F.lit(0)) + F.get(heights, F.lit(1))) / 2
 
-    def crossing(i: Column) -> Column:
-        (ax, ay), (bx, by) = _pt(ring, i), _pt(ring, i + 1)
-        return F.when((ay > y) != (by > y), ax + (y - ay) * (bx - ax) / (by - ay))
+    def crossings(ring: Column) -> Column:
+        def crossing(i: Column) -> Column:
+            (ax, ay), (bx, by) = _pt(ring, i), _pt(ring, i + 1)
+            return F.when((ay > y) != (by > y), ax + (y - ay) * (bx - ax) / (by - ay))
 
-    xs = F.array_sort(F.filter(F.transform(edge_indices(ring), crossing), lambda x: x.isNotNull()))
+        return F.transform(edge_indices(ring), crossing)
+
+    xs = F.array_sort(F.filter(F.flatten(F.transform(rings, crossings)), lambda x: x.isNotNull()))
     return (F.get(xs, F.lit(0)) + F.get(xs, F.lit(1))) / 2, y
 
 
@@ -94,6 +97,26 @@ def ring_centroid(ring: Column) -> tuple[Column, Column]:
     return x0 + sums["sx"] / (6 * a), y0 + sums["sy"] / (6 * a)
 
 
+def polygon_area(rings: Column) -> Column:
+    """Area within the first ring, holes (all others) left out."""
+    areas = F.transform(rings, lambda ring: F.abs(ring_area(ring)))
+    return 2 * areas[0] - F.aggregate(areas, F.lit(0.0), lambda acc, a: acc + a)
+
+
+def polygon_centroid(rings: Column) -> tuple[Column, Column]:
+    """Area centroid (x, y) of a polygon whose rings after the first are holes."""
+    x0, y0 = ring_centroid(rings[0])
+    area = F.abs(ring_area(rings[0]))
+
+    def less_holes(whole: Column, axis: int) -> Column:
+        moment = lambda acc, ring: acc + F.abs(ring_area(ring)) * (ring_centroid(ring)[axis] - whole)
+        holes = F.aggregate(F.slice(rings, F.lit(2), F.size(rings)), F.lit(0.0), moment)
+        return whole - holes / polygon_area(rings)
+
+    alone = (F.size(rings) == 1) | (area == 0)
+    return F.when(alone, x0).otherwise(less_holes(x0, 0)), F.when(alone, y0).otherwise(less_holes(y0, 1))
+
+
 def point_on_ring(px: Column, py: Column, ring: Column) -> Column:
     """True when the point lies on an edge of the ring."""
 
@@ -121,16 +144,6 @@ def _crosses_odd(px: Column, py: Column, ring: Column) -> Column:
     return F.aggregate(edge_indices(ring), F.lit(False), cross)
 
 
-def point_in_ring_strict(px: Column, py: Column, ring: Column) -> Column:
-    """True when the point is inside the ring and not on its boundary."""
-    return _crosses_odd(px, py, ring) & ~point_on_ring(px, py, ring)
-
-
-def point_in_ring_closed(px: Column, py: Column, ring: Column) -> Column:
-    """True when the point is inside the ring or on its boundary."""
-    return _crosses_odd(px, py, ring) | point_on_ring(px, py, ring)
-
-
 def ring_bbox(ring: Column) -> tuple[Column, Column, Column, Column]:
     xs = F.transform(ring, lambda p: p["x"])
     ys = F.transform(ring, lambda p: p["y"])
@@ -155,3 +168,17 @@ def circle_ring(x: Column, y: Column, radius: float, segments: int = 64) -> Colu
 def point_in_polygon(px: Column, py: Column, rings: Column) -> Column:
     """True when the point is inside a polygon with holes; of its boundary, left and lower sides count as inside."""
     return F.aggregate(rings, F.lit(False), lambda acc, ring: acc != _crosses_odd(px, py, ring))
+
+
+def _on_boundary(px: Column, py: Column, rings: Column) -> Column:
+    return F.exists(rings, lambda ring: point_on_ring(px, py, ring))
+
+
+def point_in_polygon_strict(px: Column, py: Column, rings: Column) -> Column:
+    """True when the point is inside a polygon with holes and not on its boundary."""
+    return point_in_polygon(px, py, rings) & ~_on_boundary(px, py, rings)
+
+
+def point_in_polygon_closed(px: Column, py: Column, rings: Column) -> Column:
+    """True when the point is inside a polygon with holes or on its boundary."""
+    return point_in_polygon(px, py, rings) | _on_boundary(px, py, rings)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.functions.geometry import orient, ring_area
+from wayfarer.functions.geometry import orient, polygon_area
 from wayfarer.operators.lines import _cells_of_box
 from wayfarer.operators.spatial import ring_edges
 from wayfarer.session import materialize
@@ -20,7 +20,7 @@ from wayfarer.session import materialize
 
 def shared_boundary_pairs(polys: DataFrame, key: str, cell: float = 500.0) -> DataFrame:
     """(a, b) piece ids with the same key whose boundaries share a stretch of positive length."""
-    e = ring_edges(polys.select(F.col("pid"), key, "ring"), "pid").join(polys.select("pid", key), "pid")
+    e = ring_edges(polys.select(F.col("pid"), key, "rings"), "pid").join(polys.select("pid", key), "pid")
     e = e.select("*", F.explode(_cells_of_box(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"), cell)).alias("c")
                  ).select("*", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy")).drop("c")
     a = e.select(F.col("pid").alias("a"), key, "cx", "cy", *[F.col(c).alias(f"{c}1") for c in ("ax", "ay", "bx", "by")])
@@ -59,10 +59,10 @@ def dissolve_polygons(polys: DataFrame, key: str, sum_cols: tuple[str, ...] = ()
                       ) -> DataFrame:
     """Per key (and connected part): pieces, summed area and summed attributes.
 
-    `polys` has pid, key (text), ring and the `sum_cols`.  Pieces without a key form a group of their own.
+    `polys` has pid, key (text), rings and the `sum_cols`.  Pieces without a key form a group of their own.
     """
     polys = polys.withColumn(key, F.coalesce(F.concat(F.lit("="), F.col(key)), F.lit("")))  # null keys would not join
-    p = polys.withColumn("area_m2", F.abs(ring_area(F.col("ring"))))
+    p = polys.withColumn("area_m2", polygon_area(F.col("rings")))
     if single_part:
         comp = connected_components(p.select("pid"), shared_boundary_pairs(p, key))
         p = p.join(comp, "pid")

@@ -10,13 +10,14 @@ conserved.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfarer.functions.geometry import circle_ring, ring_area, ring_centroid
+from wayfarer.functions.geometry import circle_ring, polygon_centroid, ring_area
 from wayfarer.operators.lines import _cells_of_box, neighbour_cells
 from wayfarer.functions.geometry import ring_bbox
 from wayfarer.operators.spatial import count_within, layer, points_in_polygons, polygons, ring_edges
+from wayfarer.session import materialize
 
 CATCHMENT_M = 804.672  # half a mile
 OWNER_COUNTY = "Scott"
@@ -98,7 +99,7 @@ def score_points(points: DataFrame, features: DataFrame, pid: str = "pid") -> Da
 def parcel_suitability(features: DataFrame) -> DataFrame:
     """Score at the area centroid of every land-use polygon; points outside every county dropped."""
     lu = polygons(features, "land_use")
-    cx, cy = ring_centroid(F.col("ring"))
+    cx, cy = polygon_centroid(F.col("rings"))
     pts = lu.select(F.col("feature_id").alias("pid"), cx.alias("px"), cy.alias("py"))
     scored = score_points(pts, features).where(F.col("in_county"))
     return scored.select(
@@ -132,8 +133,14 @@ def _segment_segment_param(px, py, qx, qy, ax, ay, bx, by) -> Column:
     return F.when((den != 0) & (t > 0) & (t < 1) & (u >= 0) & (u <= 1), t)
 
 
+def _at(t: str) -> Column:
+    """The point at parameter `t` of segment (sx0, sy0)-(sx1, sy1), whose ends are kept as stored."""
+    along = lambda a, b: F.when(F.col(t) == 1, F.col(b)).otherwise(F.col(a) + F.col(t) * (F.col(b) - F.col(a)))
+    return F.struct(along("sx0", "sx1").alias("x"), along("sy0", "sy1").alias("y"))
+
+
 def trail_pieces(trails: DataFrame, features: DataFrame, cell: float = 500.0) -> DataFrame:
-    """Trail segments cut at every polygon edge and catchment circle: trail_id, px, py (midpoint), length_m."""
+    """Trail segments cut at every polygon edge and catchment circle: trail_id, seg, t0, px, py (midpoint), start, end, length_m."""
     tr = trails.select(F.col("feature_id").alias("trail_id"), F.col("coords")[0].alias("path"))
     segs = tr.select(
         "trail_id",
@@ -184,6 +191,7 @@ def trail_pieces(trails: DataFrame, features: DataFrame, cell: float = 500.0) ->
         "trail_id", "seg", F.col("iv.t0").alias("t0"),
         (F.col("sx0") + tm * (F.col("sx1") - F.col("sx0"))).alias("px"),
         (F.col("sy0") + tm * (F.col("sy1") - F.col("sy0"))).alias("py"),
+        _at("iv.t0").alias("start"), _at("iv.t1").alias("end"),
         ((F.col("iv.t1") - F.col("iv.t0")) * seg_len).alias("length_m"),
     ).where(F.col("length_m") > 0)
 
@@ -218,6 +226,42 @@ def trail_scorecard(features: DataFrame) -> DataFrame:
     )
 
 
+def score_sections(features: DataFrame, least_m: float = 0.01) -> DataFrame:
+    """Longest stretches of each trail with one final_score, in order along the line.
+
+    Stretches shorter than `least_m` are passed over, and a section goes on behind one
+    if the score there is the same.  Parts outside every county have no row.
+    """
+    trails = layer(features, "trails").where(F.col("geom_kind") == "LineString")
+    pieces = materialize(trail_pieces(trails, features).withColumn("pid", F.concat_ws("#", "trail_id", "seg", "t0")))
+    scored = pieces.join(score_points(pieces.select("pid", "px", "py"), features), "pid")
+    along = Window.partitionBy("trail_id").orderBy("seg", "t0")
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kind = F.when(F.col("in_county"), F.concat(F.lit("score "), F.coalesce(F.col("final_score").cast("string"), F.lit("none")))).otherwise("uncovered")
+    scored = scored.withColumn("to_m", F.sum("length_m").over(so_far)).withColumn("from_m", F.col("to_m") - F.col("length_m")).withColumn("kind", kind)
+    scored = scored.withColumn("new", (F.col("kind") != F.lag("kind", 1, "").over(along)).cast("int")).withColumn("stretch", F.sum("new").over(so_far))
+    vertex = F.when(F.col("t0") == 0, F.struct("from_m", "start"))
+    stretches = scored.groupBy("trail_id", "stretch", "kind").agg(
+        F.first("final_score").alias("final_score"), F.min("from_m").alias("from_m"), F.max("to_m").alias("to_m"),
+        F.min_by("start", "from_m").alias("start"), F.max_by("end", "to_m").alias("end"), F.collect_list(vertex).alias("vertices"))
+
+    order = Window.partitionBy("trail_id").orderBy("stretch")
+    long = F.col("to_m") - F.col("from_m") >= least_m
+    before = F.last(F.when(long, F.col("kind")), ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    joined = stretches.withColumn("new", (long & ~F.coalesce(before == F.col("kind"), F.lit(False))).cast("int"))
+    joined = joined.withColumn("section", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    next_long = F.first(F.when(long, F.col("section")), ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing))
+    joined = joined.withColumn("within", long | F.coalesce(next_long == F.col("section"), F.lit(False))).where("within")
+    sections = joined.groupBy("trail_id", "section").agg(
+        F.max(F.when(long, F.col("kind"))).alias("kind"), F.max(F.when(long, F.col("final_score"))).alias("final_score"),
+        F.min("from_m").alias("from_m"), F.max("to_m").alias("to_m"), F.min_by("start", "from_m").alias("start"), F.max_by("end", "to_m").alias("end"),
+        F.array_sort(F.flatten(F.collect_list("vertices"))).alias("vertices")).where("kind <> 'uncovered'")
+    inner = F.transform(F.filter("vertices", lambda v: v["from_m"] > F.col("from_m")), lambda v: v["start"])
+    return sections.select(
+        F.col("trail_id").alias("feature_id"), F.row_number().over(Window.partitionBy("trail_id").orderBy("section")).alias("section"), "from_m", "to_m",
+        (F.col("to_m") - F.col("from_m")).alias("length_m"), "final_score", F.concat(F.array("start"), inner, F.array("end")).alias("path"))
+
+
 def quantile_breaks(values: DataFrame, col: str, k: int = 5, accuracy: int = 1_000_000) -> DataFrame:
     """k class limits at ranks i*n/k, from distributed quantile summaries; the last is the maximum."""
     probs = [i / k for i in range(1, k)]
@@ -262,7 +306,7 @@ def overlay_union(features: DataFrame) -> DataFrame:
         return hits.groupBy("pid").agg(F.min_by(F.col(alias), F.col("feature_id")).alias(alias),
                                        F.min("feature_id").alias(f"{name}_id"))
 
-    ring_polys = buffers.select("feature_id", "ring")
+    ring_polys = buffers.select("feature_id", "ring", F.array("ring").alias("rings"))
     x0, y0, x1, y1 = ring_bbox(F.col("ring"))
     ring_polys = ring_polys.withColumn("bx0", x0).withColumn("by0", y0).withColumn("bx1", x1).withColumn("by1", y1)
     poi_cover = points_in_polygons(mid, ring_polys, "pid", ["feature_id"]).groupBy("pid").agg(

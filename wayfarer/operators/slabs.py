@@ -25,7 +25,7 @@ from wayfarer.operators.spatial import ring_edges
 def _directed_edges(rings: DataFrame) -> DataFrame:
     """Non-vertical edges left to right with their coverage step (+1 lower boundary, -1 upper)."""
     orient = rings.select("pid", F.signum(ring_area(F.col("ring"))).alias("o"))
-    e = ring_edges(rings.select("pid", "ring"), "pid").join(orient, "pid").where(F.col("ax") != F.col("bx"))
+    e = ring_edges(rings.select("pid", F.array("ring").alias("rings")), "pid").join(orient, "pid").where(F.col("ax") != F.col("bx"))
     right = F.col("bx") > F.col("ax")
     return e.select(
         "pid", "i",

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.geometry import (
-    point_in_ring_closed,
-    point_in_ring_strict,
+    point_in_polygon_closed,
+    point_in_polygon_strict,
+    polygon_inner_point,
     ring_bbox,
-    ring_inner_point,
     segments_intersect,
 )
 from wayfarer.operators.lines import _cells_of_box, neighbour_cells
@@ -28,19 +28,20 @@ def layer(features: DataFrame, name: str) -> DataFrame:
 
 
 def polygons(features: DataFrame, name: str) -> DataFrame:
-    """Polygon layer rows with `ring` (the first ring) and its bounding box."""
-    p = layer(features, name).where(F.col("geom_kind") == "Polygon").withColumn("ring", F.col("coords").getItem(0))
+    """Polygon layer rows with their `rings`, the outer one (`ring`) and its bounding box."""
+    p = layer(features, name).where(F.col("geom_kind") == "Polygon").withColumn("rings", F.col("coords"))
+    p = p.withColumn("ring", F.col("coords").getItem(0))
     x0, y0, x1, y1 = ring_bbox(F.col("ring"))
     return p.withColumn("bx0", x0).withColumn("by0", y0).withColumn("bx1", x1).withColumn("by1", y1)
 
 
 def ring_edges(polys: DataFrame, id_col: str) -> DataFrame:
-    """One row per ring edge: id, i, ax, ay, bx, by."""
-    e = polys.select(
+    """One row per edge of all `rings`: id, i (place in its ring), ax, ay, bx, by."""
+    e = polys.select(id_col, F.explode("rings").alias("ring")).select(
         id_col,
         F.posexplode(F.arrays_zip(F.slice("ring", 1, F.size("ring") - 1).alias("a"),
                                   F.slice("ring", 2, F.size("ring")).alias("b"))).alias("i", "p"),
-    )
+    ).where(F.col("p.b").isNotNull())
     return e.select(id_col, "i", F.col("p.a.x").alias("ax"), F.col("p.a.y").alias("ay"),
                     F.col("p.b.x").alias("bx"), F.col("p.b.y").alias("by"))
 
@@ -54,7 +55,7 @@ def _edge_cells(edges: DataFrame, cell: float) -> DataFrame:
 def zone_adjacency(zones: DataFrame, cell: float = 500.0) -> DataFrame:
     """Ordered pairs (zone_a, zone_b) of different zones whose boundaries meet and interiors do not overlap.
 
-    `zones` has zone_id and ring.  Boundaries meet when any two edges share a
+    `zones` has zone_id and rings.  Boundaries meet when any two edges share a
     point (a shared corner suffices).  Interiors overlap when two edges cross
     properly, or a probe point of one zone (a vertex, an edge midpoint or a point
     inside it) lies strictly inside the other.
@@ -70,23 +71,13 @@ def zone_adjacency(zones: DataFrame, cell: float = 500.0) -> DataFrame:
     pairs = j.groupBy(F.col("zone_id_a").alias("zone_a"), F.col("zone_id_b").alias("zone_b")).agg(
         F.max(touch.cast("int")).alias("touch"), F.max(proper.cast("int")).alias("cross")
     ).where(F.col("touch") == 1)
-    cx, cy = ring_inner_point(F.col("ring"))
-    probes = zones.select(
-        "zone_id",
-        F.explode(
-            F.concat(
-                F.transform("ring", lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y"))),
-                F.transform(
-                    F.arrays_zip(F.slice("ring", 1, F.size("ring") - 1).alias("a"),
-                                 F.slice("ring", 2, F.size("ring")).alias("b")),
-                    lambda e: F.struct(((e["a"]["x"] + e["b"]["x"]) / 2).alias("x"),
-                                       ((e["a"]["y"] + e["b"]["y"]) / 2).alias("y")),
-                ),
-                F.array(F.struct(cx.alias("x"), cy.alias("y"))),
-            )
-        ).alias("p"),
-    ).select("zone_id", F.col("p.x").alias("px"), F.col("p.y").alias("py"))
-    rings = zones.select(F.col("zone_id").alias("other"), F.col("ring").alias("other_ring"))
+    cx, cy = polygon_inner_point(F.col("rings"))
+    corners = ring_edges(zones, "zone_id").select("zone_id", F.explode(F.array(
+        F.struct(F.col("ax").alias("x"), F.col("ay").alias("y")),
+        F.struct(((F.col("ax") + F.col("bx")) / 2).alias("x"), ((F.col("ay") + F.col("by")) / 2).alias("y")))).alias("p"))
+    inner = zones.select("zone_id", F.struct(cx.alias("x"), cy.alias("y")).alias("p"))
+    probes = corners.unionByName(inner).select("zone_id", F.col("p.x").alias("px"), F.col("p.y").alias("py"))
+    rings = zones.select(F.col("zone_id").alias("other"), F.col("rings").alias("other_rings"))
     cand = pairs.where(F.col("cross") == 0).select("zone_a", "zone_b")
     forward = cand.join(probes.withColumnRenamed("zone_id", "zone_a"), "zone_a").join(
         rings.withColumnRenamed("other", "zone_b"), "zone_b"
@@ -94,7 +85,7 @@ def zone_adjacency(zones: DataFrame, cell: float = 500.0) -> DataFrame:
     backward = cand.join(probes.withColumnRenamed("zone_id", "zone_b"), "zone_b").join(
         rings.withColumnRenamed("other", "zone_a"), "zone_a"
     )
-    inside = F.max(point_in_ring_strict(F.col("px"), F.col("py"), F.col("other_ring")).cast("int"))
+    inside = F.max(point_in_polygon_strict(F.col("px"), F.col("py"), F.col("other_rings")).cast("int"))
     overlap = forward.unionByName(backward).groupBy("zone_a", "zone_b").agg(inside.alias("overlap"))
     return cand.join(overlap.where(F.col("overlap") == 1), ["zone_a", "zone_b"], "left_anti").select(
         "zone_a", "zone_b"
@@ -105,15 +96,15 @@ def points_in_polygons(points: DataFrame, polys: DataFrame, pid: str, poly_cols:
                        ) -> DataFrame:
     """(pid, poly_cols...) for every polygon holding the point, boundary included.
 
-    `points` has pid, px, py; `polys` has ring, bounding box and `poly_cols`.
+    `points` has pid, px, py; `polys` has rings, bounding box and `poly_cols`.
     """
     pc = polys.select(
-        *poly_cols, "ring",
+        *poly_cols, "rings",
         F.explode(_cells_of_box(F.col("bx0"), F.col("by0"), F.col("bx1"), F.col("by1"), cell)).alias("c"),
-    ).select(*poly_cols, "ring", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy"))
+    ).select(*poly_cols, "rings", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy"))
     pts = points.select(pid, "px", "py", F.floor(F.col("px") / cell).alias("cx"), F.floor(F.col("py") / cell).alias("cy"))
     j = pts.join(pc, ["cx", "cy"])
-    return j.where(point_in_ring_closed(F.col("px"), F.col("py"), F.col("ring"))).select(pid, *poly_cols)
+    return j.where(point_in_polygon_closed(F.col("px"), F.col("py"), F.col("rings"))).select(pid, *poly_cols)
 
 
 def count_within(points: DataFrame, targets: DataFrame, pid: str, radius: float) -> DataFrame:

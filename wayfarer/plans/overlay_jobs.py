@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.operators import coverage, dissolve, outlines, overlay, slabs
 from wayfarer.operators.spatial import layer, polygons
+from wayfarer.session import stored_table
 from wayfarer.sources.tables import read_table
 
 
@@ -34,9 +35,9 @@ def suitability_by_land_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlay.parcel_suitability(_features(spark, data_dir))
 
 
-def trail_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Length-weighted suitability and length score of every trail."""
-    return overlay.trail_scorecard(_features(spark, data_dir))
+def trail_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the length-weighted suitability and length score of every trail; returns the table re-read."""
+    return stored_table(overlay.trail_scorecard(_features(spark, data_dir)), "trail_scorecard", out_dir)
 
 
 def split_trails_by_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def overlay_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def dissolve_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land-use polygons merged by label, one row per connected part, with summed area; unlabelled ones too."""
     lu = polygons(_features(spark, data_dir), "land_use").select(
-        F.col("feature_id").alias("pid"), F.col("props")["DESC2020"].alias("desc2020"), "ring")
+        F.col("feature_id").alias("pid"), F.col("props")["DESC2020"].alias("desc2020"), "rings")
     return dissolve.dissolve_polygons(lu, "desc2020")
 
 
@@ -87,10 +88,9 @@ def overlay_piece_areas(spark: SparkSession, data_dir: str, least_m2: float = 1.
     return total.where(F.col("area_m2") >= least_m2)
 
 
-def write_trail_scorecard(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Writes the scored trail table; returns it re-read."""
-    trail_scorecard(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/trail_scorecard")
-    return spark.read.parquet(f"{out_dir}/trail_scorecard")
+def trail_score_sections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the layer of trail sections with one suitability score each; returns it re-read."""
+    return stored_table(overlay.score_sections(_features(spark, data_dir)), "trail_score_sections", out_dir)
 
 
 POI_BUFFERS_SQL = """

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.functions.geometry import ring_centroid
+from wayfarer.functions.geometry import polygon_centroid
 from wayfarer.functions.projection import lonlat_to_utm, utm_sql
 from wayfarer.operators import interpolation, weather
 from wayfarer.operators.spatial import polygons
@@ -29,7 +29,7 @@ def station_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     z = polygons(read_table(spark, data_dir, "map_features"), "block_groups")
-    cx, cy = ring_centroid(F.col("ring"))
+    cx, cy = polygon_centroid(F.col("rings"))
     return z.select(F.col("props")["GEOID10"].alias("tid"), cx.alias("px"), cy.alias("py"))
 
 

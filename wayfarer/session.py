@@ -65,3 +65,10 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored_table(df, name: str, out_dir: str | None = None):
+    """Write `df` as table `name` to `out_dir`, or to a fresh folder below the checkpoint folder, and return the stored rows."""
+    path = f"{out_dir.rstrip('/')}/{name}" if out_dir else scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite" if out_dir else "errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
