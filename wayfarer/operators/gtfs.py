@@ -73,6 +73,31 @@ def services_on(calendar: DataFrame, day: date) -> DataFrame:
     ).select("service_id").distinct()
 
 
+def service_dates(calendar: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """(service_id, service_date) of every day on which a service runs.
+
+    It runs on the days of its weekly pattern between its first and last date, except
+    those that an exception of type 2 removes, and on all days that one of type 1 adds.
+    """
+    day = lambda column: F.try_to_timestamp(column, F.lit("yyyyMMdd")).cast("date")
+    period = calendar.withColumn("first", day(F.col("start_date"))).withColumn("last", day(F.col("end_date"))).where("first <= last")
+    pattern = F.array(*WEEKDAYS)[F.weekday("service_date")]
+    weekly = period.select("service_id", *WEEKDAYS, F.explode(F.sequence("first", "last")).alias("service_date")).where(pattern == 1)
+    listed = exceptions.select("service_id", day(F.col("date")).alias("service_date"), "exception_type").where("service_date IS NOT NULL")
+    kinds = {k: listed.where(F.col("exception_type") == k).drop("exception_type") for k in (1, 2)}
+    running = weekly.select("service_id", "service_date").join(kinds[2], ["service_id", "service_date"], "left_anti")
+    return running.union(kinds[1]).distinct()
+
+
+def service_by_date(trips: DataFrame, stop_times: DataFrame, dates: DataFrame) -> DataFrame:
+    """Running trips and their summed duration in seconds, per date and route; a trip without times adds none."""
+    times = typed_stop_times(stop_times).groupBy("trip_id").agg(
+        (F.greatest(F.max("arrival_s"), F.max("departure_s")) - F.least(F.min("arrival_s"), F.min("departure_s"))).alias("duration_s"))
+    per_service = trips.select("trip_id", "route_id", "service_id").dropDuplicates(["trip_id"]).join(times, "trip_id", "left").groupBy("service_id", "route_id").agg(
+        F.count("*").alias("trips"), F.coalesce(F.sum("duration_s"), F.lit(0)).alias("service_s"))
+    return dates.join(per_service, "service_id").groupBy("service_date", "route_id").agg(F.sum("trips").alias("trips"), F.sum("service_s").alias("service_s"))
+
+
 def transit_edges(stop_times: DataFrame, trips: DataFrame, services: DataFrame) -> DataFrame:
     """Consecutive timed stop pairs of the trips running under `services`.
 

@@ -1,8 +1,6 @@
 """Travel-survey jobs: leg matrix, linked-trip endpoints and origin-destination flows.
 
 Each job takes the Spark session and the folder holding the landed tables.
-The `*_SQL` constants state results in plain SQL over tables named as the files,
-where SQL says them simply.
 """
 
 from __future__ import annotations
@@ -72,25 +70,3 @@ def demographic_trip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "survey_persons"),
         read_table(spark, data_dir, "survey_households"),
     )
-
-
-OD_LEG_MATRIX_SQL = """
-SELECT o_bg AS origin_id, d_bg AS destination_id, count(*) AS trips
-FROM survey_legs
-WHERE o_bg IS NOT NULL AND d_bg IS NOT NULL AND o_bg <> d_bg
-GROUP BY 1, 2
-ORDER BY trips DESC
-"""
-
-DEMOGRAPHIC_TRIP_STATS_SQL = """
-SELECT p.race_ethnicity,
-       avg(l.duration) AS mean_trip_duration,
-       avg(l.distance) AS mean_trip_distance,
-       avg(h.num_people) AS mean_hh_size,
-       count(DISTINCT l.hh_id) AS hh_count
-FROM survey_legs l
-JOIN survey_persons p ON p.person_id = l.person_id
-JOIN survey_households h ON h.hh_id = l.hh_id
-WHERE p.race_ethnicity IS NOT NULL
-GROUP BY 1
-"""

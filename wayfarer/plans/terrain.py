@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.operators import raster as ops
 from wayfarer.operators import triangles
-from wayfarer.session import materialize
+from wayfarer.session import materialize, path_exists
 from wayfarer.sources.tables import read_table
 
 # Rectangle (EPSG:26915 metres) kept by the clip job.
@@ -166,12 +166,6 @@ def land_cover_points(spark: SparkSession, data_dir: str, size_m: float = 3000.0
     )
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def load_raster_cells(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Stores the cells of rasters that are new or have new tiles; returns the tiles skipped as bad.
 
@@ -181,7 +175,7 @@ def load_raster_cells(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     """
     tiles, listed = _tiles(spark, data_dir), f"{out_dir}/loaded_tiles"
     new = tiles.select(*ops.TILE_KEY).distinct()
-    if _path_exists(spark, listed):
+    if path_exists(spark, listed):
         new = new.join(spark.read.parquet(listed), ops.TILE_KEY, "left_anti")
     tiles = tiles.join(materialize(new.select("raster_id").distinct()), "raster_id", "left_semi")
     load = F.lit(time.time_ns()).alias("load")

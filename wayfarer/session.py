@@ -72,3 +72,9 @@ def stored_table(df, name: str, out_dir: str | None = None):
     path = f"{out_dir.rstrip('/')}/{name}" if out_dir else scratch_path(df.sparkSession, name)
     df.write.mode("overwrite" if out_dir else "errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -40,6 +40,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("service_id", S), ("monday", I), ("tuesday", I), ("wednesday", I), ("thursday", I), ("friday", I),
         ("saturday", I), ("sunday", I), ("start_date", S), ("end_date", S),
     ),
+    "service_exceptions": _schema(("service_id", S), ("date", S), ("exception_type", I)),
     "vehicle_positions": _schema(
         ("vehicle_id", S), ("trip_id", S), ("route_id", S), ("start_date", S), ("latitude", D), ("longitude", D),
         ("vehicle_ts", L),
