@@ -3,8 +3,7 @@
 The timetable is densified into one scheduled point per whole minute between
 stops (constant speed along the route line), plus the stop departures.  Each
 live ping is matched to the nearest scheduled point of its own trip within a
-radius through an equi-join on (trip_id, grid cell); the radius equals the
-cell size, so the 3x3 neighbourhood is exact.  The minute loop of a replay
+radius.  The minute loop of a replay
 becomes a grouping key: per trip and local minute the latest matched ping
 wins and is compared with the points scheduled in that minute.
 """
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.clock import epoch_to_date, epoch_to_ntz
-from wayfarer.operators.lines import locate_on_lines, neighbour_cells, points_at_measures
+from wayfarer.operators.lines import locate_on_lines, points_at_measures
 
 MATCH_RADIUS_M = 500.0
 UTC_OFFSET_S = -5 * 3600
@@ -86,22 +85,21 @@ def scheduled_positions(interpolated: DataFrame, typed_stop_times: DataFrame, tr
 def nearest_scheduled(pings_xy: DataFrame, scheduled: DataFrame, radius: float = MATCH_RADIUS_M) -> DataFrame:
     """Per ping with a trip, the nearest scheduled point of that trip within `radius`.
 
-    Ties: earliest time_s, then 'interpolated' before 'stop'.
+    A trip's pings of one day form one list and its scheduled points another, and the
+    lists meet once, so each ping is shuffled once.  Ties: earliest time_s, then 'interpolated' before 'stop'.
     """
-    key = ["vehicle_id", "trip_id", "vehicle_ts", "latitude", "longitude"]
-    p = pings_xy.where(F.col("trip_id").isNotNull()).select(
-        *key, "px", "py", F.explode(neighbour_cells(F.col("px"), F.col("py"), radius)).alias("cell")
-    ).select(*key, "px", "py", F.col("cell.cx").alias("cx"), F.col("cell.cy").alias("cy"))
-    s = scheduled.where(F.col("x").isNotNull()).select(
-        "trip_id", "time_s", "source", "x", "y",
-        F.floor(F.col("x") / radius).alias("cx"), F.floor(F.col("y") / radius).alias("cy"),
-    )
-    d = F.hypot(F.col("px") - F.col("x"), F.col("py") - F.col("y"))
-    cand = p.join(s, ["trip_id", "cx", "cy"]).withColumn("d", d).where(F.col("d") <= radius)
-    best = cand.groupBy(*key).agg(
-        F.min(F.struct("d", "time_s", (F.col("source") != "interpolated").alias("src_rank"))).alias("b")
-    )
-    return best.select(*key, F.col("b.time_s").alias("sched_time_s"), F.col("b.d").alias("distance_m"))
+    own = ["vehicle_id", "vehicle_ts", "latitude", "longitude"]
+    pings = pings_xy.where("trip_id IS NOT NULL").groupBy("trip_id", F.floor(F.col("vehicle_ts") / 86400).alias("day")).agg(F.collect_set(F.struct(*own, "px", "py")).alias("pings"))
+    points = scheduled.where("x IS NOT NULL").groupBy("trip_id").agg(
+        F.collect_list(F.struct("time_s", (F.col("source") != "interpolated").alias("src_rank"), "x", "y")).alias("points"))
+
+    def matched(p):
+        away = F.transform("points", lambda s: F.struct(F.hypot(p["px"] - s["x"], p["py"] - s["y"]).alias("d"), s["time_s"].alias("time_s"), s["src_rank"].alias("src_rank")))
+        return F.struct(p.alias("ping"), F.array_min(away).alias("b"))
+
+    best = pings.join(points, "trip_id").select("trip_id", F.explode(F.transform("pings", matched)).alias("m")).where(F.col("m.b.d") <= radius)
+    return best.select("m.ping.vehicle_id", "trip_id", "m.ping.vehicle_ts", "m.ping.latitude", "m.ping.longitude",
+                       F.col("m.b.time_s").alias("sched_time_s"), F.col("m.b.d").alias("distance_m"))
 
 
 def minute_winners(matched: DataFrame, first_day: date, days: int = 7, utc_offset_s: int = UTC_OFFSET_S) -> DataFrame:
