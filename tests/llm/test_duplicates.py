@@ -9,6 +9,7 @@ from wayfarer.llm.components import connected_components
 from wayfarer.llm.decontamination import drop_contaminated, find_items
 from wayfarer.llm.line_dedup import SeenTwice, _suspects, drop_repeated_lines
 from wayfarer.llm.near_copies import bits_apart, near_copies, one_of_each, sketch
+from wayfarer.llm.quality_rules import keep_good
 from wayfarer.llm.repeats import LENGTH, drop_repeated_strings
 
 SPACE = " \t\n\v\f\r"
@@ -112,6 +113,25 @@ def test_long_strings_stay_where_they_start_first(docs, no_docs, texts):
     assert len(got) == len(texts) and drop_repeated_strings(no_docs).count() == 0
 
 
+def test_repeated_rows_lose_nothing(spark, docs):
+    passage = "some words that two documents have in common and that go on for more than a hundred bytes, so that they count as repeated"
+    rows = [(1, f"first {passage}"), (1, f"first {passage}"), (2, f"{passage} second"), (3, f"third {passage}"), (None, passage)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.n_removed, bytes(r.kept).decode()) for r in drop_repeated_strings(frame).collect())
+    assert got == [(0, 0, passage), (1, 0, rows[0][1]), (1, 0, rows[0][1]), (2, 0, rows[2][1]), (3, len(passage), "third ")]
+    lines = {(r.doc_id, r.n_dropped) for r in drop_repeated_lines(frame.union(frame.selectExpr("doc_id + 10", "text"))).collect()}
+    assert lines == {(1, 0), (2, 0), (3, 0), (None, 0), (11, 1), (12, 1), (13, 1)}
+    groups = {(r.doc_id, r.component_id) for r in near_copies(docs.union(docs)).collect()}
+    assert groups == {(r.doc_id, r.component_id) for r in near_copies(docs).collect()}
+
+
+def test_columns_with_names_of_the_operators_own_stay(docs):
+    named = docs.selectExpr("*", "doc_id + 1 AS _id", "'a' AS _repeated", "'b' AS repeated", "'c' AS owner", "'d' AS _statistics")
+    for changed in (drop_repeated_lines(named).drop("n_dropped"), keep_good(named)):
+        assert set(changed.columns) == set(named.columns)
+        assert {(r._id - r.doc_id, r._repeated, r.repeated, r.owner, r._statistics, r.statistics) for r in changed.collect()} <= {(1, "a", "b", "c", "d", "y")}
+
+
 def test_items_are_found_wherever_they_hide(spark, docs, no_docs, texts):
     words = texts[400].split(" ")
     items = [(1, " ".join(words[20_000:20_040])), (2, " ".join(words[50:62])), (3, "TWO words"), (4, None), (5, ""), (6, "not there at all, not anywhere"),

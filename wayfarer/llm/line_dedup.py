@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wayfarer.llm.storage import read_documents, stored
+from wayfarer.llm.storage import read_documents, stored, unused_name
 from wayfarer.llm.textarrays import (
     LOWER,
     Texts,
@@ -124,7 +124,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     another has them first.  A null text becomes empty.  Rows without an id keep
     their lines; rows with the same id count as one document.
     """
-    docs = docs.drop("n_lines", "n_dropped", "_repeated")
+    docs = docs.drop("n_lines", "n_dropped")
+    owner, again = unused_name(docs, "owner"), unused_name(docs, "repeated")
     pairs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     kind = dict(pairs.dtypes)["id"]
 
@@ -146,8 +147,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     suspects = lines.mapInArrow(suspected, f"id {kind}, key long")
     first = suspects.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    repeated = suspects.join(first, "key").where("id > first").groupBy("id").agg(F.collect_set("key").alias("_repeated"))
-    joined = docs.join(repeated.withColumnRenamed("id", "_id"), F.col(id_col) == F.col("_id"), "left").drop("_id")
+    repeated = suspects.join(first, "key").where("id > first").groupBy("id").agg(F.collect_set("key").alias(again))
+    joined = docs.join(repeated.withColumnRenamed("id", owner), F.col(id_col) == F.col(owner), "left").drop(owner)
     fields = [T.StructField(f.name, f.dataType) for f in docs.schema]
     schema = T.StructType([*fields, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
 
@@ -156,8 +157,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             n_lines = np.diff(lines_of(texts)[2])
             dropped = np.zeros(len(texts), np.int64)
             column = batch.column(text_col).fill_null("").to_pylist()
-            some = np.flatnonzero(batch.column("_repeated").is_valid().to_numpy(zero_copy_only=False))
-            gone = batch.column("_repeated").take(pa.array(some)).to_pylist()
+            some = np.flatnonzero(batch.column(again).is_valid().to_numpy(zero_copy_only=False))
+            gone = batch.column(again).take(pa.array(some)).to_pylist()
             keys, counts, firsts = line_keys(texts_of(batch.column(text_col).take(pa.array(some))))
             for i, row in enumerate(some.tolist()):
                 own = slice(firsts[i], firsts[i + 1])

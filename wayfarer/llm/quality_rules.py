@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.llm.statistics import with_statistics
-from wayfarer.llm.storage import read_documents, stored
+from wayfarer.llm.storage import read_documents, stored, unused_name
 
 GOOD, BAD, ABSTAIN = 1, -1, 0
 #: Texts with fewer words tell a rule about shares too little; they fail outright in `base_failed`.
@@ -115,9 +115,10 @@ def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Nothing is shuffled but vote counts: the texts are read twice instead, once to
     learn the rules and once to apply them.  Null, empty and very short texts fail.
     """
-    measured = with_statistics(docs, text_col, "_statistics")
-    model = learn_rules(measured, "_statistics")
-    return measured.where(quality_verdict(model, "_statistics")["kept"]).select(*(F.col(f"`{c}`") for c in docs.columns))
+    into = unused_name(docs, "statistics")
+    measured = with_statistics(docs, text_col, into)
+    model = learn_rules(measured, into)
+    return measured.where(quality_verdict(model, into)["kept"]).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

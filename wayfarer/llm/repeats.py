@@ -183,11 +183,15 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Each byte goes that lies in a string of 100 bytes which also starts earlier: in
     a document with a smaller id, or further up in the same one.  What counts is the
     text as given, overlaps included.  What is kept may begin or end inside a
-    character.  A null text is empty; ids must be unique, and rows without one are kept whole.
+    character.  A null text is empty.  Rows without an id are kept whole and compared with
+    nothing, and so are rows that share one, since none of them comes first.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = dict(rows.dtypes)["id"]
     known = rows.where("id IS NOT NULL")
+    shared = known.groupBy("id").count().where("count > 1").select("id")
+    if not shared.isEmpty():
+        known = known.join(shared, "id", "left_anti")
     met = _met(_anchor_rows(known, kind), kind)
     spans = met.where("gram IS NULL").select("id", "first", "last").union(_edges(known, met, kind))
     spans = spans.groupBy(F.col("id").alias("_id")).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))

@@ -19,3 +19,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
+
+
+def unused_name(docs: DataFrame, name: str) -> str:
+    """`name`, or with underscores before it if `docs` has such a column already."""
+    while name.lower() in map(str.lower, docs.columns):
+        name = f"_{name}"
+    return name
