@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.operators.lines import neighbour_cells
+from wayfarer.session import materialize
 
 
 def _extent(targets: DataFrame, samples: DataFrame) -> tuple[int, float, float]:
@@ -123,15 +124,19 @@ def _exp_gamma(h, nugget, sill, rng):
     return np.where(h > 0, nugget + (sill - nugget) * (1 - np.exp(-3 * h / rng)), 0.0)
 
 
-def kriging_predictions(targets_nn: DataFrame, samples: DataFrame, model: tuple[float, float, float]) -> DataFrame:
-    """Local ordinary kriging per target from its neighbour list: tid, value, variance.
+def exponential(nugget: float, sill: float, rng: float):
+    """The variogram of `fit_exponential_variogram` as a function of distances."""
+    return lambda h: _exp_gamma(h, nugget, sill, rng)
+
+
+def kriging_predictions(targets_nn: DataFrame, samples: DataFrame, gamma) -> DataFrame:
+    """Local ordinary kriging per target from its neighbour list: tid, value, variance; `gamma` is the variogram.
 
     Each target solves a (k+1)x(k+1) system; targets are solved in Arrow batches.
     """
     import numpy as np
     import pandas as pd
 
-    nugget, sill, rng = model
     xy = samples.select("sid", "sx", "sy")
     ex = targets_nn.select("tid", "px", "py", F.posexplode("nn").alias("i", "n")).select(
         "tid", "px", "py", "i", F.col("n.sid").alias("sid"), F.col("n.value").alias("value"))
@@ -148,10 +153,10 @@ def kriging_predictions(targets_nn: DataFrame, samples: DataFrame, model: tuple[
                 k = len(z)
                 d = np.hypot(x[:, None] - x[None, :], y[:, None] - y[None, :])
                 a = np.ones((k + 1, k + 1))
-                a[:k, :k] = _exp_gamma(d, nugget, sill, rng)
+                a[:k, :k] = gamma(d)
                 a[k, k] = 0.0
                 b = np.ones(k + 1)
-                b[:k] = _exp_gamma(np.hypot(x - px, y - py), nugget, sill, rng)
+                b[:k] = gamma(np.hypot(x - px, y - py))
                 w = np.linalg.lstsq(a, b, rcond=None)[0]
                 vals.append(float(w[:k] @ z))
                 vars_.append(float(w @ b))
@@ -160,6 +165,24 @@ def kriging_predictions(targets_nn: DataFrame, samples: DataFrame, model: tuple[
     return full.mapInPandas(solve, "tid string, value double, variance double")
 
 
+def leave_one_out_kriging(samples: DataFrame, k: int) -> DataFrame:
+    """Ordinary kriging of each sample (sid, sx, sy, value) from the `k` nearest places of the others: sid, observed, predicted.
+
+    Samples at one spot form a place with their mean.  The variogram is the distance
+    itself, so a place at the sample's own spot decides alone.  A single sample has no row.
+    """
+    places = materialize(samples.groupBy("sx", "sy").agg(F.min("sid").alias("place"), F.avg("value").alias("mean"), F.sum("value").alias("total"), F.count("*").alias("n")))
+    own = samples.join(places, ["sx", "sy"])
+    targets = own.select(F.col("sid").alias("tid"), F.col("sx").alias("px"), F.col("sy").alias("py"))
+    near = knn(targets, places.select(F.col("place").alias("sid"), "sx", "sy", F.col("mean").alias("value")), k + 1)
+    rest = (F.col("total") - F.col("value")) / (F.col("n") - 1)
+    kept = F.filter("nn", lambda p: (p["sid"] != F.col("place")) | (F.col("n") > 1))
+    others = F.slice(F.transform(kept, lambda p: F.struct(p["d"].alias("d"), p["sid"].alias("sid"), F.when(p["sid"] == F.col("place"), rest).otherwise(p["value"]).alias("value"))), 1, k)
+    lists = near.join(own.withColumnRenamed("sid", "tid"), "tid").select("tid", F.col("sx").alias("px"), F.col("sy").alias("py"), others.alias("nn"))
+    predicted = kriging_predictions(lists.where(F.size("nn") > 0), places.select(F.col("place").alias("sid"), "sx", "sy"), lambda h: h)
+    return samples.join(predicted.select(F.col("tid").alias("sid"), F.col("value").alias("predicted")), "sid").select("sid", F.col("value").alias("observed"), "predicted")
+
+
 def spline_predictions(targets_nn: DataFrame, samples: DataFrame, smoothing: float = 0.0) -> DataFrame:
     """Local thin-plate spline through each target's neighbours: tid, value.
 

@@ -65,7 +65,7 @@ def kriging_temperature_surface(spark: SparkSession, data_dir: str) -> DataFrame
     samples = station_samples(spark, data_dir)
     targets = zone_centroids(spark, data_dir)
     nn = targets.join(interpolation.knn(targets, samples, NEIGHBOURS), "tid")
-    pred = interpolation.kriging_predictions(nn, samples, _variogram(samples))
+    pred = interpolation.kriging_predictions(nn, samples, interpolation.exponential(*_variogram(samples)))
     return targets.join(pred, "tid").select(F.col("tid").alias("geoid10"), F.col("px").alias("x"),
                                             F.col("py").alias("y"), "value", "variance")
 
@@ -76,13 +76,19 @@ def kriging_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = samples.select(F.col("sid").alias("tid"), F.col("sx").alias("px"), F.col("sy").alias("py"),
                              F.col("value").alias("observed"))
     nn = targets.join(interpolation.knn(targets, samples, NEIGHBOURS, exclude_self=True), "tid")
-    pred = interpolation.kriging_predictions(nn, samples, _variogram(samples))
+    pred = interpolation.kriging_predictions(nn, samples, interpolation.exponential(*_variogram(samples)))
     return targets.join(pred, "tid").select(
         F.col("tid").alias("station_id"), "px", "py", "observed", F.col("value").alias("predicted"),
         (F.col("observed") - F.col("value")).alias("kriging_residual"), "variance",
     )
 
 
+def kriging_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each station's mean temperature follows from the nearest other stations, with distance as the variogram."""
+    found = interpolation.leave_one_out_kriging(station_samples(spark, data_dir), NEIGHBOURS)
+    return found.select(F.col("sid").alias("station_id"), "observed", "predicted", (F.col("observed") - F.col("predicted")).alias("residual"))
+
+
 def spline_temperature_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local thin-plate spline of station mean temperature at every block-group centroid."""
     samples = station_samples(spark, data_dir)
