@@ -2,9 +2,11 @@
 
 Two pieces with the same key are connected when their boundaries share a
 stretch of positive length (collinear, overlapping edges), found with a grid
-equi-join of edges.  Parts are connected components by min-label propagation
-with pointer shortcutting (each round also jumps to the label's label), which
-converges in few rounds; labels are checkpointed every round.
+equi-join of edges.  To find connected parts, every piece's neighbours are linked to
+the least of them, first those above the piece and then those below, until each part
+is a star around its least piece.  That takes few rounds, however long a chain is.
+Links are stored as a table every round: a checkpoint would carry the optimizer's
+constraints on, and these multiply.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from wayfarer.functions.geometry import orient, polygon_area
 from wayfarer.operators.lines import _cells_of_box
 from wayfarer.operators.spatial import ring_edges
-from wayfarer.session import materialize
+from wayfarer.session import stored_table
 
 
 def shared_boundary_pairs(polys: DataFrame, key: str, cell: float = 500.0) -> DataFrame:
@@ -40,19 +42,20 @@ def shared_boundary_pairs(polys: DataFrame, key: str, cell: float = 500.0) -> Da
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(pid, component) with component = the least pid of its connected part."""
-    labels = materialize(nodes.select("pid", F.col("pid").alias("label")))
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    upper, lower = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    links = stored_table(edges.where("a <> b").select(upper, lower).distinct(), "links")
     while True:
-        nb = both.join(labels.withColumnRenamed("pid", "b"), "b").groupBy(F.col("a").alias("pid")).agg(
-            F.min("label").alias("nl"))
-        step = labels.join(nb, "pid", "left").select("pid", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        jumped = step.join(step.select(F.col("pid").alias("label"), F.col("label").alias("ll")), "label", "left").select(
-            "pid", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jumped = materialize(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "pid").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
-            return labels.select("pid", F.col("label").alias("component"))
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        above = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = above.groupBy("a").agg(F.min("b").alias("m"))
+        below = above.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        hung = stored_table(below.unionByName(least.withColumnRenamed("m", "b")).distinct(), "links")
+        same = hung.join(links, ["a", "b"], "left_anti").isEmpty() and hung.count() == links.count()
+        links = hung
+        if same:
+            return nodes.select("pid").join(links.toDF("pid", "least"), "pid", "left").select(
+                "pid", F.coalesce("least", "pid").alias("component"))
 
 
 def dissolve_polygons(polys: DataFrame, key: str, sum_cols: tuple[str, ...] = (), single_part: bool = True
