@@ -20,6 +20,27 @@ def _ok(r):
     return bool(r["latitude"]) and bool(r["longitude"]) and bool(r["vehicle_ts"])
 
 
+def _stored_as_folder(d):
+    """A copy of the tables whose feed is a folder of three files, as Spark writes tables."""
+    copy = tempfile.mkdtemp(prefix="folder-feed-", dir="/tmp")
+    for name in os.listdir(d):
+        if name != "vehicle_positions.parquet":
+            os.symlink(os.path.join(d, name), os.path.join(copy, name))
+    rows = pq.read_table(os.path.join(d, "vehicle_positions.parquet"))
+    os.mkdir(os.path.join(copy, "vehicle_positions.parquet"))
+    size = rows.num_rows // 3 + 1
+    for i in range(3):
+        pq.write_table(rows.slice(i * size, size), os.path.join(copy, "vehicle_positions.parquet", f"part-{i:05d}.parquet"))
+    return copy
+
+
+def test_dedupe_stream_reads_a_feed_stored_as_folder(spark, sf01):
+    rows = _feed(sf01)
+    got = [tuple(r[c] for c in COLS) for r in stream_jobs.stream_dedupe_positions(spark, _stored_as_folder(sf01)).collect()]
+    on_time = {tuple(r[c] for c in COLS) for r, late in zip(rows, _late_flags(rows)) if _ok(r) and not late}
+    assert len(got) == len(set(got)) and on_time <= set(got)
+
+
 def test_clean_stream_equals_batch(spark, sf01):
     got = Counter(tuple(r[c] for c in COLS) for r in stream_jobs.stream_vehicle_positions(spark, sf01).collect())
     want = Counter(tuple(r[c] for c in COLS) for r in _feed(sf01) if _ok(r))

@@ -38,11 +38,14 @@ LATENESS_S = 3600
 
 def feed_stream(spark: SparkSession, source_dir: str, glob: str = FEED_FILE_GLOB, max_files: int | None = None
                 ) -> DataFrame:
-    """The vehicle feed as a stream, with its declared schema and each row's stored position."""
-    reader = spark.readStream.schema(SCHEMAS["vehicle_positions"]).option("pathGlobFilter", glob)
+    """The vehicle feed as a stream, with its declared schema and each row's stored position.
+
+    What `glob` finds in `source_dir` may be files, or tables stored as folders of files.
+    """
+    reader = spark.readStream.schema(SCHEMAS["vehicle_positions"])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    df = reader.parquet(source_dir)
+    df = reader.parquet(f"{source_dir.rstrip('/')}/{glob}")
     return df.withColumn("_order", F.struct(F.col("_metadata.file_path").alias("file"),
                                             F.col("_metadata.row_index").alias("row")))
 
