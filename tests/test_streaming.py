@@ -47,6 +47,11 @@ def test_clean_stream_equals_batch(spark, sf01):
     assert got == want
 
 
+def test_clean_stream_reads_a_feed_stored_as_folder(spark, sf01):
+    got = Counter(tuple(r[c] for c in COLS) for r in stream_jobs.stream_vehicle_positions(spark, _stored_as_folder(sf01)).collect())
+    assert got == Counter(tuple(r[c] for c in COLS) for r in _feed(sf01) if _ok(r))
+
+
 def test_clean_stream_resumes_without_loss_or_repeats(spark, sf01):
     rows = pq.read_table(os.path.join(sf01, "vehicle_positions.parquet"))
     src = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
