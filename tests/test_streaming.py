@@ -102,3 +102,8 @@ def test_delay_stream_equals_batch_over_on_time_rows(spark, sf01):
     want = Counter(tuple(r) for r in schedule.schedule_delay_by_minute(spark, d).collect())
     got = Counter(tuple(r) for r in stream_jobs.stream_schedule_delay(spark, sf01).collect())
     assert got == want and got
+
+
+def test_delay_stream_reads_a_feed_stored_as_folder(spark, sf01):
+    got, want = (Counter(tuple(r) for r in stream_jobs.stream_schedule_delay(spark, d).collect()) for d in (_stored_as_folder(sf01), sf01))
+    assert got == want and got
