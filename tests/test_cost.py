@@ -3,9 +3,8 @@
 import heapq
 import math
 
-from pyspark.sql import functions as F
-
-from wayfarer.operators import cost
+from tests.joins import broadcast_keys
+from wayfarer.operators import cost, raster
 from wayfarer.plans import cost_jobs
 
 
@@ -92,3 +91,12 @@ def test_tile_following_equals_pointer_doubling(spark, sf01):
     a = sorted(tuple(r) for r in cost.least_cost_paths(links, dist).collect())
     b = sorted(tuple(r) for r in cost.follow_paths(links, dist, tile=40).collect())
     assert a == b and a
+
+
+def test_cost_surface_copies_no_table(spark):
+    """Land cover has as many cells as the slope that it is joined to."""
+    slope = spark.createDataFrame([("elev_00", 0, 0, 5.0, 5.0, 2.0)], "raster_id string, row int, col int, x double, y double, slope_deg double")
+    land = spark.createDataFrame([("lc_00", 5.0, 5.0, 2)], "raster_id string, x double, y double, lc_class int")
+    costs = raster.weighted_cost(slope, land)
+    assert broadcast_keys(costs) == set()
+    assert {r.cost for r in costs.collect()} == {8}

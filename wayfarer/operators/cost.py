@@ -2,11 +2,10 @@
 
 Cost distance is a shortest-path fixpoint on the 8-neighbour cell graph.  One
 Spark round per cell step would need thousands of rounds, so the raster is cut
-into tiles: each round, every tile that received a changed border value runs
-Dijkstra locally (a grouped pandas function), seeded with its current labels
-and the changed halo cells around it.  Only improved cells travel between
-rounds.  The loop ends when no label changes; the state is checkpointed each
-round, and a round limit raises instead of returning an unconverged surface.
+into tiles, each stored as one packed array of costs.  In a round, every tile next
+to a border cell that got a lower distance is searched from the border cells around
+it.  Only border cells travel between rounds; the distances inside the tiles are
+worked out once, when no border cell changes any more.
 
 A step between neighbours costs the mean of both cells' costs times the step
 length (s, or s*sqrt(2) diagonally); NULL-cost cells are impassable.
@@ -18,140 +17,150 @@ easily in a task's memory.
 
 from __future__ import annotations
 
-import heapq
 import math
+import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.operators.raster import _slot, gather_neighbourhood
-from wayfarer.session import materialize
+from wayfarer.operators.raster import BLOCK, Block, in_blocks
+from wayfarer.session import materialize, shuffled, stored_table
 
 KEY = ["scenario", "raster_id"]
 SQRT2 = math.sqrt(2.0)
 # Back-link codes: direction (d_row, d_col) from a cell to the neighbour it came from; north is the lower row.
 BACKLINK_CODES = {1: (0, 1), 2: (1, 1), 3: (1, 0), 4: (1, -1), 5: (0, -1), 6: (-1, -1), 7: (-1, 0), 8: (-1, 1)}
 
-_STATE_SCHEMA = "scenario string, raster_id string, tr int, tc int, row int, col int, cost double, s double, " \
-                "dist double, changed boolean"
-
-
-def _tile_dijkstra(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Relax one tile: own cells (halo = False) keep improving; halo cells are fixed sources."""
-    own = pdf[~pdf["halo"]]
-    if own.empty:
-        return own.drop(columns=["halo"]).assign(changed=pd.Series(dtype=bool))
-    r0, c0 = int(pdf["row"].min()), int(pdf["col"].min())
-    h = int(pdf["row"].max()) - r0 + 1
-    w = int(pdf["col"].max()) - c0 + 1
-    cost = np.full((h, w), np.nan)
-    dist = np.full((h, w), np.inf)
-    is_own = np.zeros((h, w), dtype=bool)
-    rr = (pdf["row"].to_numpy() - r0).astype(int)
-    cc = (pdf["col"].to_numpy() - c0).astype(int)
-    cost[rr, cc] = pdf["cost"].to_numpy(dtype=float)
-    d = pdf["dist"].to_numpy(dtype=float)
-    d = np.where(np.isnan(d), np.inf, d)
-    # A halo cell may repeat an own cell only when tiles overlap; keep the smaller label.
-    np.minimum.at(dist, (rr, cc), d)
-    orr = (own["row"].to_numpy() - r0).astype(int)
-    occ = (own["col"].to_numpy() - c0).astype(int)
-    is_own[orr, occ] = True
-    before = dist[orr, occ].copy()
-    s = float(pdf["s"].iloc[0])
-    # Flat Python lists: scalar access on lists is far cheaper than on numpy arrays.
-    cost_l = cost.ravel().tolist()
-    dist_l = dist.ravel().tolist()
-    own_l = is_own.ravel().tolist()
-    diag = SQRT2 * s
-    heap = [(dist_l[k], k) for k in set((rr * w + cc).tolist())
-            if dist_l[k] != math.inf and cost_l[k] == cost_l[k]]
-    heapq.heapify(heap)
-    pop, push = heapq.heappop, heapq.heappush
-    while heap:
-        du, k = pop(heap)
-        if du > dist_l[k]:
-            continue
-        i, j = divmod(k, w)
-        cu = cost_l[k]
-        for di, dj, ln in ((-1, -1, diag), (-1, 0, s), (-1, 1, diag), (0, -1, s), (0, 1, s), (1, -1, diag),
-                           (1, 0, s), (1, 1, diag)):
-            a, b = i + di, j + dj
-            if a < 0 or b < 0 or a >= h or b >= w:
-                continue
-            m = a * w + b
-            if not own_l[m]:
-                continue
-            cv = cost_l[m]
-            if cv != cv:
-                continue
-            nd = du + (cu + cv) / 2.0 * ln
-            if nd < dist_l[m]:
-                dist_l[m] = nd
-                push(heap, (nd, m))
-    dist = np.array(dist_l).reshape(h, w)
-    after = dist[orr, occ]
-    out = own.drop(columns=["halo"]).copy()
-    out["dist"] = np.where(np.isfinite(after), after, np.nan)
-    out["changed"] = after < before
-    return out
+TILE = [*KEY, "tr", "tc"]
 
 
 def _tile_of(col: F.Column, tile: int) -> F.Column:
     return F.floor(col / tile).cast("int")
 
 
+def _packed(cells: DataFrame, column: str, kind: type, tile: int) -> DataFrame:
+    """One row per tile: its key, the cell size `s` and a compressed array of the column, NaN or 0 where there is no value."""
+
+    def pack(key: tuple, rows: pa.Table) -> pa.Table:
+        grid = np.full((tile, tile), np.nan if kind is np.float64 else 0, kind)
+        grid[rows["row"].to_numpy() % tile, rows["col"].to_numpy() % tile] = rows[column].to_numpy()
+        return pa.table({**{k: [v.as_py()] for k, v in zip(KEY, key)}, "tr": pa.array([key[2].as_py()], pa.int32()),
+                         "tc": pa.array([key[3].as_py()], pa.int32()), "s": [rows["s"][0].as_py()], "grid": [zlib.compress(grid.tobytes(), 1)]})
+
+    placed = cells.where(F.col(column).isNotNull()).select(
+        *KEY, _tile_of(F.col("row"), tile).alias("tr"), _tile_of(F.col("col"), tile).alias("tc"), "row", "col", column, "s")
+    return placed.groupBy(*TILE).applyInArrow(pack, "scenario string, raster_id string, tr int, tc int, s double, grid binary")
+
+
+def spread(costs: np.ndarray, dist: np.ndarray, inside: np.ndarray, s: float) -> None:
+    """Lowers `dist` to the least cost of reaching each inside cell from the cells that have a distance.
+
+    All arrays have one shape and a margin of cells that are not inside.  Cells are taken in
+    order of distance, all those of one narrow stretch at once; a cell that gets lower
+    again is taken again, so the width of the stretch does not change the result.
+    """
+    width = costs.shape[1]
+    steps = np.array([(-width - 1), -width, -width + 1, -1, 1, width - 1, width, width + 1])
+    length = np.array([SQRT2 * s, s, SQRT2 * s, s, s, SQRT2 * s, s, SQRT2 * s])
+    cost, best = costs.ravel(), dist.ravel()
+    enter = np.where(inside, costs, np.nan).ravel()
+    passable = cost[cost > 0]
+    stretch = s * float(passable.mean()) if len(passable) else s
+    waiting = np.flatnonzero(np.isfinite(best) & ~np.isnan(cost))
+    turn = np.zeros(len(best), np.int64)
+    while len(waiting):
+        far = best[waiting]
+        now = far < far.min() + stretch
+        cells, waiting = waiting[now], waiting[~now]
+        turn[cells] = np.arange(len(cells))
+        cells = cells[turn[cells] == np.arange(len(cells))]  # each cell once
+        others = np.clip(cells[:, None] + steps, 0, len(best) - 1)  # beyond the array lie only cells around the margin
+        there = best[cells][:, None] + (cost[cells][:, None] + enter[others]) / 2.0 * length
+        lower = there < best[others]
+        others, there = others[lower], there[lower]
+        np.minimum.at(best, others, there)
+        waiting = np.concatenate([waiting, others])
+
+
+_BORDER = "scenario string, raster_id string, row int, col int, cost double, dist double"
+
+
+def _searched(tiles: DataFrame, borders: DataFrame, tile: int, only_border: bool) -> DataFrame:
+    """row, col, cost and dist of the cells reached in each tile from the border cells sent to it."""
+
+    def search(key: tuple, tiles: pa.Table, borders: pa.Table) -> pa.Table:
+        rows = cols = np.zeros(0, int)
+        costs = dist = np.zeros((1, 1))
+        top, left = key[2].as_py() * tile - 1, key[3].as_py() * tile - 1
+        if len(tiles) and len(borders):
+            costs = np.full((tile + 2, tile + 2), np.nan)
+            costs[1:-1, 1:-1] = np.frombuffer(zlib.decompress(tiles["grid"][0].as_py())).reshape(tile, tile)
+            dist, inside = np.full(costs.shape, np.inf), np.zeros(costs.shape, bool)
+            inside[1:-1, 1:-1] = True
+            at = borders["row"].to_numpy() - top, borders["col"].to_numpy() - left
+            costs[at], dist[at] = borders["cost"].to_numpy(), borders["dist"].to_numpy()
+            spread(costs, dist, inside, tiles["s"][0].as_py())
+            if only_border:
+                inside[2:-2, 2:-2] = False
+            rows, cols = np.nonzero(inside & np.isfinite(dist))
+        return pa.table({**{k: pa.repeat(v, len(rows)) for k, v in zip(KEY, key)}, "row": (rows + top).astype(np.int32),
+                         "col": (cols + left).astype(np.int32), "cost": costs[rows, cols], "dist": dist[rows, cols]})
+
+    return tiles.groupBy(*TILE).cogroup(borders.groupBy(*TILE)).applyInArrow(search, _BORDER)
+
+
+def _sent(borders: DataFrame, tile: int) -> DataFrame:
+    """Border cells with each other tile that they touch; the source also goes to its own."""
+    touched = lambda c: F.sequence(_tile_of(F.col(c) - 1, tile), _tile_of(F.col(c) + 1, tile))
+    sent = borders.withColumn("tr", F.explode(touched("row"))).withColumn("tc", F.explode(touched("col")))
+    own = (F.col("tr") == _tile_of(F.col("row"), tile)) & (F.col("tc") == _tile_of(F.col("col"), tile))
+    return sent.where(~own | ((F.col("row") == 0) & (F.col("col") == 0)))
+
+
 def cost_distance(costs: DataFrame, tile: int = 1024) -> DataFrame:
     """scenario, raster_id, row, col, dist: least accumulated cost from cell (0, 0) to every reachable cell.
 
     `costs` has scenario, raster_id, row, col, cost (NULL = impassable) and `s`, the cell size.
     """
-    base = costs.select(
-        *KEY, _tile_of(F.col("row"), tile).alias("tr"), _tile_of(F.col("col"), tile).alias("tc"), "row", "col",
-        F.col("cost").cast("double").alias("cost"), F.col("s").cast("double").alias("s"),
-    )
-    src = (F.col("row") == 0) & (F.col("col") == 0) & F.col("cost").isNotNull()
-    state = materialize(base.withColumn("dist", F.when(src, F.lit(0.0))).withColumn("changed", src))
-    while True:  # distances only fall, so this ends
-        moved = state.where(F.col("changed") & F.col("dist").isNotNull())
-        offsets = F.array(*[F.struct(F.lit(a).alias("dr"), F.lit(b).alias("dc")) for a in (-1, 0, 1) for b in (-1, 0, 1)
-                            if (a, b) != (0, 0)])
-        halo = moved.select(*KEY, "row", "col", "cost", "s", "dist", F.explode(offsets).alias("o")).select(
-            *KEY, "row", "col", "cost", "s", "dist",
-            _tile_of(F.col("row") + F.col("o.dr"), tile).alias("tr"), _tile_of(F.col("col") + F.col("o.dc"), tile).alias("tc"),
-        )
-        halo = halo.where(
-            (F.col("tr") != _tile_of(F.col("row"), tile)) | (F.col("tc") != _tile_of(F.col("col"), tile))
-        ).dropDuplicates([*KEY, "tr", "tc", "row", "col"])
-        first_round = moved.where((F.col("row") == 0) & (F.col("col") == 0)).select(*KEY, "tr", "tc")
-        active = halo.select(*KEY, "tr", "tc").unionByName(first_round).distinct()
-        if active.isEmpty():
-            return state.where(F.col("dist").isNotNull()).select(*KEY, "row", "col", "dist")
-        own = state.join(active, [*KEY, "tr", "tc"], "left_semi")
-        work = own.drop("changed").withColumn("halo", F.lit(False)).unionByName(
-            halo.withColumn("halo", F.lit(True))
-        )
-        relaxed = work.groupBy(*KEY, "tr", "tc").applyInPandas(_tile_dijkstra, _STATE_SCHEMA)
-        untouched = state.join(active, [*KEY, "tr", "tc"], "left_anti").withColumn("changed", F.lit(False))
-        state = materialize(untouched.unionByName(relaxed))
-
-
-def cost_backlinks(dist: DataFrame, costs: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
+    cells = costs.withColumns({k: F.col(k).cast("double") for k in ("cost", "s")})
+    tiles = stored_table(_packed(cells, "cost", np.float64, tile), "cost-tiles")
+    borders = materialize(cells.where("row = 0 AND col = 0 AND cost IS NOT NULL").select(*KEY, "row", "col", "cost", F.lit(0.0).alias("dist")))
+    moved = borders
+    while not moved.isEmpty():  # distances only fall, so this ends
+        entered = _sent(moved, tile).select(*TILE).distinct()
+        around = _sent(borders, tile).join(entered, TILE, "left_semi")
+        found = _searched(tiles.join(entered, TILE, "left_semi"), around, tile, only_border=True)
+        old = borders.select(*KEY, "row", "col", F.col("dist").alias("old"))
+        moved = materialize(found.join(shuffled(old), [*KEY, "row", "col"], "left").where("old IS NULL OR dist < old").drop("old"))
+        borders = materialize(borders.join(shuffled(moved), [*KEY, "row", "col"], "left_anti").unionByName(moved))
+    return _searched(tiles, _sent(borders, tile), tile, only_border=False).select(*KEY, "row", "col", "dist")
+
+
+def cost_backlinks(dist: DataFrame, costs: DataFrame, rel_tol: float = 1e-9, block: int = 512) -> DataFrame:
     """scenario, raster_id, row, col, backlink: 0 at the source, else the lowest code of a neighbour on a least-cost path."""
-    cells = dist.join(costs.select(*KEY, "row", "col", F.col("cost").cast("double").alias("cost"),
-                                   F.col("s").cast("double").alias("s")), [*KEY, "row", "col"])
-    hood = gather_neighbourhood(cells, ["dist", "cost"], KEY, centre_cols=("s",))
-    me_d, me_c = F.col("dist_n11"), F.col("cost_n11")
-    code = None
-    for k, (dr, dc) in sorted(BACKLINK_CODES.items()):
-        nd, nc = F.col(f"dist_{_slot(dr, dc)}"), F.col(f"cost_{_slot(dr, dc)}")
-        step = (nc + me_c) / 2 * F.col("s") * (SQRT2 if dr != 0 and dc != 0 else 1.0)
-        ok = nd.isNotNull() & (F.abs(nd + step - me_d) <= rel_tol * me_d)
-        code = F.when(ok, F.lit(k)) if code is None else code.when(ok, F.lit(k))
-    code = F.when((F.col("row") == 0) & (F.col("col") == 0), F.lit(0)).otherwise(code)
-    return hood.where(me_d.isNotNull()).select(*KEY, "row", "col", code.cast("int").alias("backlink"))
+
+    def links(key: tuple, reached: pa.Table, costs: pa.Table) -> pa.Table:
+        here = Block(key[2].as_py(), key[3].as_py(), block)
+        far, cost, s = here.grid(reached, "dist"), here.grid(costs, "cost"), here.beside(here.grid(costs, "s"), 0, 0)
+        rows, cols = np.nonzero((here.beside(far, 0, 0) >= 0) & (here.beside(cost, 0, 0) > -np.inf))
+        own = lambda grid, d_row=0, d_col=0: here.beside(grid, d_row, d_col)[rows, cols]
+        code = np.zeros(len(rows), np.int32)
+        for k, (d_row, d_col) in sorted(BACKLINK_CODES.items(), reverse=True):  # the lowest code is set last
+            step = (own(cost, d_row, d_col) + own(cost)) / 2 * s[rows, cols] * (SQRT2 if d_row and d_col else 1.0)
+            nearer = own(far, d_row, d_col)
+            code[(nearer >= 0) & (np.abs(nearer + step - own(far)) <= rel_tol * own(far))] = k
+        rows, cols = rows + here.row, cols + here.col
+        source = (rows == 0) & (cols == 0)
+        code[source] = 0
+        return pa.table({**{k: pa.repeat(v, len(rows)) for k, v in zip(KEY, key)}, "row": rows.astype(np.int32),
+                         "col": cols.astype(np.int32), "backlink": pa.array(code, mask=(code == 0) & ~source)})
+
+    cells = costs.where(F.col("cost").isNotNull()).select(*KEY, "row", "col", *(F.col(k).cast("double").alias(k) for k in ("cost", "s")))
+    return in_blocks(dist, block).groupBy(*KEY, *BLOCK).cogroup(in_blocks(cells, block).groupBy(*KEY, *BLOCK)).applyInArrow(
+        links, "scenario string, raster_id string, row int, col int, backlink int")
 
 
 def least_cost_paths(backlinks: DataFrame, dist: DataFrame) -> DataFrame:
@@ -199,31 +208,6 @@ def least_cost_paths(backlinks: DataFrame, dist: DataFrame) -> DataFrame:
 _PATH_SCHEMA = "scenario string, raster_id string, step long, row int, col int, done boolean, exit boolean"
 
 
-def _follow_in_tile(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk back-links from the start cell while inside the tile; emit the cells and the exit cell."""
-    starts = pdf[pdf["is_start"]]
-    links = pdf[~pdf["is_start"]]
-    nxt = {(int(r), int(c)): int(b) for r, c, b in zip(links["row"], links["col"], links["backlink"]) if b == b}
-    inside = set(nxt)
-    rows = []
-    key = (pdf["scenario"].iloc[0], pdf["raster_id"].iloc[0])
-    for r, c, st in zip(starts["row"], starts["col"], starts["step"]):
-        cell, step = (int(r), int(c)), int(st)
-        seen = set()
-        while True:
-            if cell not in inside or cell in seen:
-                rows.append((*key, step, cell[0], cell[1], False, True))
-                break
-            seen.add(cell)
-            code = nxt[cell]
-            rows.append((*key, step, cell[0], cell[1], code == 0, False))
-            if code == 0:
-                break
-            dr, dc = BACKLINK_CODES[code]
-            cell, step = (cell[0] + dr, cell[1] + dc), step + 1
-    return pd.DataFrame(rows, columns=["scenario", "raster_id", "step", "row", "col", "done", "exit"])
-
-
 def follow_paths(backlinks: DataFrame, dist: DataFrame, tile: int = 1024) -> DataFrame:
     """Least-cost path from each surface's far corner back to the source, following back-links tile by tile.
 
@@ -231,31 +215,41 @@ def follow_paths(backlinks: DataFrame, dist: DataFrame, tile: int = 1024) -> Dat
     number of rounds is the number of tiles a path crosses.  Returns scenario,
     raster_id, step, row, col, dist; a destination without a path gives no rows.
     """
-    links = materialize(backlinks.where(F.col("backlink").isNotNull()).select(
-        *KEY, _tile_of(F.col("row"), tile).alias("tr"), _tile_of(F.col("col"), tile).alias("tc"), "row", "col",
-        "backlink"))
-    dest = dist.groupBy(*KEY).agg(F.max(F.struct("row", "col")).alias("d")).select(
-        *KEY, F.col("d.row").alias("row"), F.col("d.col").alias("col"), F.lit(0).cast("bigint").alias("step"))
-    frontier = materialize(dest.join(links.select(*KEY, "row", "col"), [*KEY, "row", "col"], "left_semi"))
-    parts = []
-    while not frontier.isEmpty():
-        f = frontier.select(*KEY, _tile_of(F.col("row"), tile).alias("tr"), _tile_of(F.col("col"), tile).alias("tc"),
-                            "row", "col", "step")
-        sub = links.join(f.select(*KEY, "tr", "tc").distinct(), [*KEY, "tr", "tc"], "left_semi")
-        work = sub.select(*KEY, "tr", "tc", "row", "col", "backlink", F.lit(None).cast("bigint").alias("step"),
-                          F.lit(False).alias("is_start")).unionByName(
-            f.select(*KEY, "tr", "tc", "row", "col", F.lit(None).cast("int").alias("backlink"), "step",
-                     F.lit(True).alias("is_start")))
-        walked = materialize(work.groupBy(*KEY, "tr", "tc").applyInPandas(_follow_in_tile, _PATH_SCHEMA))
-        parts.append(walked.where(~F.col("exit")).select(*KEY, "step", "row", "col"))
-        ends = walked.where(F.col("exit")).select(*KEY, "row", "col", "step")
-        frontier = materialize(ends.join(links.select(*KEY, "row", "col"), [*KEY, "row", "col"], "left_semi"))
-    if not parts:
+    # Codes are stored one higher, as 0 stands for a cell without a link.
+    links = stored_table(_packed(backlinks.withColumn("link", F.col("backlink") + 1).withColumn("s", F.lit(0.0)), "link", np.int8, tile), "link-tiles")
+
+    def follow(key: tuple, tiles: pa.Table, ends: pa.Table) -> pa.Table:
+        """Walks from each end while inside the tile; the last row of a walk that leaves it is where it goes on."""
+        rows = []
+        if len(tiles):
+            grid = np.frombuffer(zlib.decompress(tiles["grid"][0].as_py()), np.int8).reshape(tile, tile)
+            top, left = key[2].as_py() * tile, key[3].as_py() * tile
+            for end in ends.select(["row", "col", "step"]).to_pylist():
+                row, col, step = end["row"], end["col"], end["step"]
+                while 0 <= row - top < tile and 0 <= col - left < tile and (link := int(grid[row - top, col - left])):
+                    rows.append((step, row, col, link == 1, False))
+                    if link == 1:
+                        break
+                    d_row, d_col = BACKLINK_CODES[link - 1]
+                    row, col, step = row + d_row, col + d_col, step + 1
+                else:
+                    rows.append((step, row, col, False, True))
+        found = pd.DataFrame(rows, columns=["step", "row", "col", "done", "exit"]).astype(
+            {"step": "int64", "row": "int32", "col": "int32", "done": bool, "exit": bool})
+        return pa.table({**{k: pa.repeat(v, len(rows)) for k, v in zip(KEY, key)}, **{c: found[c].to_numpy() for c in found}})
+
+    ends = materialize(dist.groupBy(*KEY).agg(F.max(F.struct("row", "col")).alias("d")).select(
+        *KEY, F.col("d.row").alias("row"), F.col("d.col").alias("col"), F.lit(0).cast("bigint").alias("step")))
+    path = None
+    while not ends.isEmpty():
+        placed = ends.select("*", _tile_of(F.col("row"), tile).alias("tr"), _tile_of(F.col("col"), tile).alias("tc"))
+        entered = links.join(placed.select(*TILE).distinct(), TILE, "left_semi")
+        walked = materialize(entered.groupBy(*TILE).cogroup(placed.groupBy(*TILE)).applyInArrow(follow, _PATH_SCHEMA))
+        path = walked if path is None else path.unionByName(walked)
+        # A walk that stays where it entered has met a cell without a link.
+        ends = materialize(walked.where("exit").select(*KEY, "row", "col", "step").join(ends.select(*KEY, "row", "col", "step"), [*KEY, "row", "col", "step"], "left_anti"))
+    if path is None:
         return dist.select(*KEY, F.lit(0).alias("step"), "row", "col", "dist").where(F.lit(False))
-    path = parts[0]
-    for p in parts[1:]:
-        path = path.unionByName(p)
-    reached = path.join(path.join(dist, [*KEY, "row", "col"]).where((F.col("row") == 0) & (F.col("col") == 0))
-                        .select(*KEY).distinct(), KEY, "left_semi")
-    return reached.join(dist, [*KEY, "row", "col"]).select(*KEY, F.col("step").cast("int").alias("step"), "row", "col",
-                                                            "dist")
+    path = path.where("NOT exit").join(path.where("done").select(*KEY).distinct(), KEY, "left_semi")
+    # A path has few cells for the size of its surface, which is not dealt out again for it.
+    return dist.join(F.broadcast(path), [*KEY, "row", "col"]).select(*KEY, F.col("step").cast("int").alias("step"), "row", "col", "dist")
