@@ -3,9 +3,11 @@
 import heapq
 import math
 
+from pyspark.sql import functions as F
+
 from tests.joins import broadcast_keys
 from wayfarer.operators import cost, raster
-from wayfarer.plans import cost_jobs
+from wayfarer.plans import cost_jobs, terrain
 
 
 def dijkstra(cells, s):
@@ -100,3 +102,10 @@ def test_cost_surface_copies_no_table(spark):
     costs = raster.weighted_cost(slope, land)
     assert broadcast_keys(costs) == set()
     assert {r.cost for r in costs.collect()} == {8}
+
+
+def test_cost_surfaces_take_a_stored_slope(spark, sf01):
+    """The route job stores the slope, so its costs come from the stored one."""
+    flat = raster.slope_degrees(terrain._cells(spark, sf01, keep_frame=True)).withColumn("slope_deg", F.lit(0.0))
+    costs = cost_jobs.cost_surfaces(spark, sf01, flat).agg(F.min("cost"), F.max("cost")).first()
+    assert costs[0] >= 9 and costs[1] == 11  # slope class 1 and the cheapest land, which costs 6

@@ -10,16 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators import cost, raster
-from wayfarer.plans.terrain import _cells, cost_inputs
-from wayfarer.session import materialize
+from wayfarer.plans.terrain import _cells, _tiles, cost_inputs
+from wayfarer.session import stored_table
 
 
-def cost_surfaces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """scenario, raster_id, row, col, cost, s for every elevation cell with a slope."""
-    slope, land = cost_inputs(spark, data_dir)
-    costs = raster.weighted_cost(slope, land)
-    sizes = _cells(spark, data_dir, keep_frame=True).groupBy("raster_id").agg(F.first("s").alias("s"))
-    return materialize(costs.join(sizes, "raster_id"))
+def cost_surfaces(spark: SparkSession, data_dir: str, slope: DataFrame | None = None) -> DataFrame:
+    """scenario, raster_id, row, col, cost, s for every elevation cell with a slope; `slope` may stand in for one to be worked out."""
+    fresh, land = cost_inputs(spark, data_dir)
+    costs = raster.weighted_cost(slope or fresh, land)
+    return stored_table(costs.join(raster.raster_cell_size(_tiles(spark, data_dir)), "raster_id"), "cost-surfaces")
 
 
 def cost_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,19 +35,17 @@ def cost_backlink(spark: SparkSession, data_dir: str) -> DataFrame:
 def least_cost_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-cost path from each surface's far corner back to the source."""
     costs = cost_surfaces(spark, data_dir)
-    dist = materialize(cost.cost_distance(costs))
-    links = materialize(cost.cost_backlinks(dist, costs))
+    dist = stored_table(cost.cost_distance(costs), "cost-distance")
+    links = cost.cost_backlinks(dist, costs)
     return cost.follow_paths(links, dist)
 
 
 def write_least_cost_route(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Terrain job: writes slope, class, cost, distance, back-link and path tables; returns the path."""
-    cells = _cells(spark, data_dir, keep_frame=True)
-    slope = raster.slope_degrees(cells)
-    slope.write.mode("overwrite").parquet(f"{out_dir}/slope")
+    slope = stored_table(raster.slope_degrees(_cells(spark, data_dir, keep_frame=True)), "slope", out_dir)
     slope.select("raster_id", "row", "col", raster.slope_class(F.col("slope_deg")).alias("slope_class")).write.mode(
         "overwrite").parquet(f"{out_dir}/slope_class")
-    costs = cost_surfaces(spark, data_dir)
+    costs = cost_surfaces(spark, data_dir, slope)
     costs.write.mode("overwrite").parquet(f"{out_dir}/cost")
     dist = cost.cost_distance(costs)
     dist.write.mode("overwrite").parquet(f"{out_dir}/cost_distance")
