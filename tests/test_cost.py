@@ -3,6 +3,7 @@
 import heapq
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.joins import broadcast_keys
@@ -109,3 +110,20 @@ def test_cost_surfaces_take_a_stored_slope(spark, sf01):
     flat = raster.slope_degrees(terrain._cells(spark, sf01, keep_frame=True)).withColumn("slope_deg", F.lit(0.0))
     costs = cost_jobs.cost_surfaces(spark, sf01, flat).agg(F.min("cost"), F.max("cost")).first()
     assert costs[0] >= 9 and costs[1] == 11  # slope class 1 and the cheapest land, which costs 6
+
+
+def test_one_tile_is_searched_as_by_dijkstra():
+    """Cells are taken many at a time, also where a detour is cheaper than the straight way."""
+    rng = np.random.default_rng(3)
+    costs = np.full((42, 42), np.nan)
+    costs[1:-1, 1:-1] = rng.choice([1.0, 11.0, np.nan], (40, 40), p=[0.5, 0.3, 0.2])
+    costs[1, 1] = 1.0
+    inside = np.zeros(costs.shape, bool)
+    inside[1:-1, 1:-1] = True
+    dist = np.full(costs.shape, np.inf)
+    dist[1, 1] = 0.0
+    cost.spread(costs, dist, inside, 10.0)
+    want = dijkstra({(r, c): costs[r + 1, c + 1] for r, c in np.argwhere(~np.isnan(costs[1:-1, 1:-1])).tolist()}, 10.0)
+    got = {(r - 1, c - 1): dist[r, c] for r, c in np.argwhere(np.isfinite(dist)).tolist()}
+    assert len(want) > 1000 and got.keys() == want.keys()
+    assert all(math.isclose(got[k], want[k], rel_tol=1e-12) for k in want)
