@@ -229,3 +229,20 @@ def test_sections_follow_the_score_along_each_trail(spark, sf01):
             assert math.isclose(sum(walked), r.length_m, abs_tol=1e-6) and all(walked)
             (x0, y0), (x1, y1) = max(zip(r.path, r.path[1:]), key=lambda e: math.dist(*e))
             assert _score(layers, ((2 * x0 + x1) / 3, (2 * y0 + y1) / 3))[0] == r.final_score
+
+
+def test_pieces_do_not_grow_with_the_height_of_the_map(spark):
+    """Two towers of the same shapes side by side have as many pieces as one above the other."""
+    from wayfarer.operators.coverage import pieces_by_holder
+
+    def pieces(places):
+        shape = lambda x, y: [[{"x": x + a, "y": y + b} for a, b in ((10.0, 10.0), (310.0, 40.0), (170.0, 380.0), (10.0, 10.0))]]
+        rows = [(k, shape(x + shift, y + shift)) for k, (x, y, shift) in enumerate((x, y, s) for x, y in places for s in (0.0, 33.0))]
+        shapes = spark.createDataFrame(rows, "fid long, rings array<array<struct<x:double,y:double>>>")
+        return pieces_by_holder({"land": shapes}, shapes.limit(0)).collect()
+
+    one = pieces([(0.0, 0.0)])
+    many = pieces([(0.0, 500.0 * k) for k in range(20)])
+    assert len(many) == 20 * len(one)
+    assert math.isclose(sum(r.area_m2 * r.n_covering for r in many), 20 * 2 * (300 * 370 - 160 * 30) / 2, rel_tol=1e-9)
+    assert {r.land for r in one} == {0, 1} and {r.n_covering for r in one} == {1, 2}

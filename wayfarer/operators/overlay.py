@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.geometry import circle_ring, polygon_centroid, ring_area
+from wayfarer.operators.coverage import PIECE, pieces_by_holder
 from wayfarer.operators.lines import _cells_of_box, neighbour_cells
-from wayfarer.functions.geometry import ring_bbox
 from wayfarer.operators.spatial import count_within, layer, points_in_polygons, polygons, ring_edges
 from wayfarer.session import materialize
 
@@ -274,50 +274,20 @@ def quantile_breaks(values: DataFrame, col: str, k: int = 5, accuracy: int = 1_0
                       F.col("n").cast("bigint").alias("n_values"))
 
 
-
 def overlay_union(features: DataFrame) -> DataFrame:
     """Full overlay of county, land use, census blocks and POI catchments.
 
-    Pieces come from the slab decomposition of all rings together; each piece
-    takes, at an interior point, the county name, density text and land-use
-    label of the lowest-id polygon holding it, and the number of catchments
-    covering it.
+    Each evenly covered piece takes the county name, density text and land-use label
+    of the lowest-id polygon holding it, and the number of catchments covering it.
     """
-    from wayfarer.operators.slabs import overlap_pieces
-
-    rings = None
-    for name in ("county", "land_use", "census_blocks"):
-        r = polygons(features, name).select(F.concat(F.lit(name + ":"), F.col("feature_id").cast("string")).alias("pid"),
-                                            "ring")
-        rings = r if rings is None else rings.unionByName(r)
-    buffers = poi_buffers(layer(features, "pois"))
-    rings = rings.unionByName(buffers.select(F.concat(F.lit("poi:"), F.col("feature_id").cast("string")).alias("pid"),
-                                             "ring"))
-    pieces = overlap_pieces(rings).withColumn(
-        "pid", F.concat_ws("#", F.col("s0").cast("string"), F.col("low_s0").cast("string"), F.col("low_s1").cast("string")))
-    mid = pieces.select(
-        "pid", ((F.col("s0") + F.col("s1")) / 2).alias("px"),
-        (((F.col("low_s0") + F.col("low_s1")) / 2 + (F.col("up_s0") + F.col("up_s1")) / 2) / 2).alias("py"),
-    )
-
-    def holder(name: str, value: Column, alias: str) -> DataFrame:
-        polys = polygons(features, name).withColumn(alias, value)
-        hits = points_in_polygons(mid, polys, "pid", ["feature_id", alias])
-        return hits.groupBy("pid").agg(F.min_by(F.col(alias), F.col("feature_id")).alias(alias),
-                                       F.min("feature_id").alias(f"{name}_id"))
-
-    ring_polys = buffers.select("feature_id", "ring", F.array("ring").alias("rings"))
-    x0, y0, x1, y1 = ring_bbox(F.col("ring"))
-    ring_polys = ring_polys.withColumn("bx0", x0).withColumn("by0", y0).withColumn("bx1", x1).withColumn("by1", y1)
-    poi_cover = points_in_polygons(mid, ring_polys, "pid", ["feature_id"]).groupBy("pid").agg(
-        F.count(F.lit(1)).alias("poi_count"))
-    out = (
-        pieces.join(holder("county", F.col("props")["CO_NAME"], "co_name"), "pid", "left")
-        .join(holder("land_use", F.col("props")["DESC2020"], "desc2020"), "pid", "left")
-        .join(holder("census_blocks", F.col("props")["Density"], "density"), "pid", "left")
-        .join(poi_cover, "pid", "left")
-    )
-    return out.select(
-        "s0", "s1", "low_s0", "low_s1", "up_s0", "up_s1", "area_m2", "n_covering", "county_id", "co_name",
-        "land_use_id", "desc2020", "census_blocks_id", "density", F.coalesce("poi_count", F.lit(0)).alias("poi_count"),
+    values = {"county": ("CO_NAME", "co_name"), "land_use": ("DESC2020", "desc2020"), "census_blocks": ("Density", "density")}
+    shapes = {name: polygons(features, name).select(F.col("feature_id").alias("fid"), "rings") for name in values}
+    catchments = poi_buffers(layer(features, "pois")).select(F.col("feature_id").alias("fid"), F.array("ring").alias("rings"))
+    pieces = pieces_by_holder(shapes, catchments)
+    for name, (prop, column) in values.items():
+        held = polygons(features, name).select(F.col("feature_id").alias(name), F.col("props")[prop].alias(column)).dropDuplicates([name])
+        pieces = pieces.join(held, name, "left")
+    return pieces.select(
+        *PIECE, "n_covering", F.col("county").alias("county_id"), "co_name", F.col("land_use").alias("land_use_id"), "desc2020",
+        F.col("census_blocks").alias("census_blocks_id"), "density", F.col("n_counted").cast("bigint").alias("poi_count"),
     )
