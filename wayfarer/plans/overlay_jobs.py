@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.operators import coverage, dissolve, outlines, overlay, slabs
+from wayfarer.operators import coverage, dissolve, outlines, overlay
 from wayfarer.operators.spatial import layer, polygons
 from wayfarer.session import stored_table
 from wayfarer.sources.tables import read_table
@@ -52,8 +52,8 @@ def split_trails_by_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 def poi_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catchment overlay pieces, each with the number of catchments covering it."""
     buffers = overlay.poi_buffers(layer(_features(spark, data_dir), "pois")).select(
-        F.col("feature_id").alias("pid"), "ring")
-    return slabs.overlap_pieces(buffers)
+        F.col("feature_id").alias("fid"), F.array("ring").alias("rings"))
+    return coverage.pieces_by_holder({}, buffers).select(*coverage.PIECE[:-1], "n_covering", "area_m2")
 
 
 def overlay_union(spark: SparkSession, data_dir: str) -> DataFrame:
