@@ -10,8 +10,11 @@ wins and is compared with the points scheduled in that minute.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date, timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,15 +94,37 @@ def nearest_scheduled(pings_xy: DataFrame, scheduled: DataFrame, radius: float =
     own = ["vehicle_id", "vehicle_ts", "latitude", "longitude"]
     pings = pings_xy.where("trip_id IS NOT NULL").groupBy("trip_id", F.floor(F.col("vehicle_ts") / 86400).alias("day")).agg(F.collect_set(F.struct(*own, "px", "py")).alias("pings"))
     points = scheduled.where("x IS NOT NULL").groupBy("trip_id").agg(
-        F.collect_list(F.struct("time_s", (F.col("source") != "interpolated").alias("src_rank"), "x", "y")).alias("points"))
-
-    def matched(p):
-        away = F.transform("points", lambda s: F.struct(F.hypot(p["px"] - s["x"], p["py"] - s["y"]).alias("d"), s["time_s"].alias("time_s"), s["src_rank"].alias("src_rank")))
-        return F.struct(p.alias("ping"), F.array_min(away).alias("b"))
-
-    best = pings.join(points, "trip_id").select("trip_id", F.explode(F.transform("pings", matched)).alias("m")).where(F.col("m.b.d") <= radius)
-    return best.select("m.ping.vehicle_id", "trip_id", "m.ping.vehicle_ts", "m.ping.latitude", "m.ping.longitude",
-                       F.col("m.b.time_s").alias("sched_time_s"), F.col("m.b.d").alias("distance_m"))
+        F.sort_array(F.collect_list(F.struct("time_s", (F.col("source") != "interpolated").alias("src_rank"), "x", "y"))).alias("points"))
+
+    def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 1000):
+                yield _nearest_points(batch.slice(first, 1000), radius)
+
+    return pings.join(points, "trip_id").select("trip_id", "pings", "points").mapInArrow(
+        matched, "vehicle_id string, trip_id string, vehicle_ts long, latitude double, longitude double, sched_time_s int, distance_m double")
+
+
+def _nearest_points(lists: pa.RecordBatch, radius: float, at_once: int = 4096) -> pa.RecordBatch:
+    """Pings with their nearest point, the first of equally near ones, given a list of pings and one of points for each trip."""
+    bounds = [np.concatenate([[0], np.cumsum(lists.column(c).value_lengths().to_numpy())]) for c in ("pings", "points")]
+    vehicle, ts, lat, lon, px, py = lists.column("pings").flatten().flatten()
+    time_s, _, x, y = lists.column("points").flatten().flatten()
+    px, py, x, y = (v.to_numpy(zero_copy_only=False) for v in (px, py, x, y))
+    nearest, away = np.zeros(len(px), np.int64), np.full(len(px), np.inf)
+    for row in range(lists.num_rows):
+        points = slice(*bounds[1][row : row + 2])
+        for first in range(bounds[0][row], bounds[0][row + 1], at_once):
+            some = slice(first, min(first + at_once, bounds[0][row + 1]))
+            d = np.hypot(px[some, None] - x[points], py[some, None] - y[points])
+            d[np.isnan(d)] = np.inf
+            best = d.argmin(axis=1)
+            nearest[some], away[some] = points.start + best, d[np.arange(len(d)), best]
+    kept = np.flatnonzero(away <= radius)
+    trip = np.repeat(np.arange(lists.num_rows), np.diff(bounds[0]))[kept]
+    columns = [vehicle.take(pa.array(kept)), lists.column("trip_id").take(pa.array(trip)), *(v.take(pa.array(kept)) for v in (ts, lat, lon)),
+               time_s.take(pa.array(nearest[kept])), pa.array(away[kept])]
+    return pa.RecordBatch.from_arrays(columns, names=["vehicle_id", "trip_id", "vehicle_ts", "latitude", "longitude", "sched_time_s", "distance_m"])
 
 
 def minute_winners(matched: DataFrame, first_day: date, days: int = 7, utc_offset_s: int = UTC_OFFSET_S) -> DataFrame:
